@@ -222,6 +222,10 @@ class Comment(str):
     """A comment kept in the tree so that serialising preserves it."""
 
 
+class Raw(str):
+    """Markup inserted into the tree as it is, serialised without escaping."""
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -298,6 +302,8 @@ def serialize(node, out: list[str] | None = None) -> str:
     out = [] if own else out
     if isinstance(node, Comment):
         out.append(f"<!--{node}-->")
+    elif isinstance(node, Raw):
+        out.append(str(node))
     elif isinstance(node, str):
         out.append(escape(node, quote=False))
     elif isinstance(node, list):

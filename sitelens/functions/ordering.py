@@ -25,7 +25,8 @@ def number_rows(df: DataFrame, group_cols: list[str], order_cols: list[Column |
         .withColumn("_mono", F.monotonically_increasing_id())
     )
     spans = ranged.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
-    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    spec = Window.partitionBy(*group_cols) if group_cols else Window
+    before = spec.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     joined = ranged.join(spans.select("_pid", *group_cols, "_first", "_off"), ["_pid", *group_cols])
     return joined.withColumn(name, (F.col("_off") + F.col("_mono") - F.col("_first") + 1).cast("bigint")).drop(

@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sitelens.operators import analytics as an
+from sitelens.operators import catalog as ct
 from sitelens.operators import crawl as cr
 from sitelens.operators import links as lk
+from sitelens.operators import offline as of
 from sitelens.operators import responses as rs
 from sitelens.operators import tree as tr
+from sitelens.operators import validate as va
 from sitelens.plans.crawl_graph import CrawlGraph
 from sitelens.sources.tables import Tables
 
@@ -188,3 +191,88 @@ def site_outline(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tree_media_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = _graph(spark, tables_dir)
     return tr.tree_media_rollup(g.tree, g.inventory)
+
+
+# Validation ----------------------------------------------------------------
+
+
+def captures_ingest_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return va.validate_captures(t.captures, t.crawl_hosts)
+
+
+def catalog_ingest_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ct.validate_catalog_records(Tables(spark, tables_dir).catalog_entries).select(
+        "entry_id", "perma_ref", "valid", "reason"
+    )
+
+
+# Catalogs ------------------------------------------------------------------
+
+
+def article_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ct.article_catalog(Tables(spark, tables_dir).captures)
+
+
+def pending_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ct.pending_captures(ct.article_catalog(t.captures), t.saved_files, "article")
+
+
+def listing_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ct.listing_catalog(Tables(spark, tables_dir).captures)
+
+
+def module_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ct.module_catalog(Tables(spark, tables_dir).captures)
+
+
+def catalog_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ct.catalog_enrichment(ct.module_catalog(t.captures), rs.latest_responses(t.responses))
+
+
+def catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ct.catalog_upsert(Tables(spark, tables_dir).catalog_entries)
+
+
+def catalog_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ct.catalog_migration(ct.catalog_upsert(Tables(spark, tables_dir).catalog_entries))
+
+
+def archive_refresh_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ct.archive_refresh_plan(ct.catalog_upsert(t.catalog_entries), t.saved_files)
+
+
+def catalog_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ct.catalog_change_log(Tables(spark, tables_dir).catalog_entries)
+
+
+def stale_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ct.stale_archives(ct.catalog_upsert(t.catalog_entries), rs.latest_responses(t.responses))
+
+
+# Offline copies ------------------------------------------------------------
+
+
+def media_download_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    return of.media_download_plan(g.inventory, Tables(spark, tables_dir).saved_files)
+
+
+def simplified_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return of.simplified_pages(of.parsed_page_html(Tables(spark, tables_dir).captures))
+
+
+def localized_media_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    local = of.local_media_map(g.scoped, g.inventory)
+    return of.localized_media_links(of.parsed_page_html(g.captures), local)
+
+
+def archive_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    plan = ct.archive_refresh_plan(ct.catalog_upsert(t.catalog_entries), t.saved_files)
+    return of.expand_archives(t.archives, plan).drop("content")

@@ -18,8 +18,12 @@ from sitelens.operators import offline as of
 from sitelens.operators import responses as rs
 from sitelens.operators import tree as tr
 from sitelens.operators import validate as va
+from sitelens.plans import runs
 from sitelens.plans.crawl_graph import CrawlGraph
-from sitelens.sources.tables import Tables
+from sitelens.session import run_dir
+from sitelens.sources import catalog_json as cj
+from sitelens.sources.tables import Tables, table_path
+from sitelens.streaming import jobs as sj
 
 
 def _graph(spark: SparkSession, tables_dir: str) -> CrawlGraph:
@@ -276,3 +280,62 @@ def archive_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     plan = ct.archive_refresh_plan(ct.catalog_upsert(t.catalog_entries), t.saved_files)
     return of.expand_archives(t.archives, plan).drop("content")
+
+
+# Streaming -----------------------------------------------------------------
+
+
+def incremental_crawl_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sj.run_crawl_merge(spark, table_path(tables_dir, "captures"), run_dir(spark, "crawl-merge"))
+
+
+def capture_progress_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sj.run_capture_progress(spark, table_path(tables_dir, "captures"), run_dir(spark, "capture-progress"))
+
+
+def response_status_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sj.run_response_windows(spark, table_path(tables_dir, "responses"), run_dir(spark, "response-windows"))
+
+
+def new_broken_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sj.run_broken_targets(spark, table_path(tables_dir, "responses"), run_dir(spark, "broken-targets"))
+
+
+def latest_responses_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sj.run_latest_responses(spark, table_path(tables_dir, "responses"), run_dir(spark, "latest-responses"))
+
+
+# Whole jobs ----------------------------------------------------------------
+
+
+def crawl_graph_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runs.build_crawl_graph(spark, tables_dir, run_dir(spark, "crawl-graph"))
+
+
+def crawl_site_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runs.crawl_site_summary(spark, tables_dir, run_dir(spark, "site-summary"))
+
+
+def crawl_snapshot_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runs.crawl_snapshot_export(spark, tables_dir, run_dir(spark, "snapshot-export"))
+
+
+def offline_article_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runs.offline_article_copy(spark, tables_dir, run_dir(spark, "offline-articles"))
+
+
+def module_archive_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runs.module_archive_refresh(spark, tables_dir, run_dir(spark, "archive-refresh"))
+
+
+def offline_site_assembly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runs.offline_site_assembly(spark, tables_dir)
+
+
+def file_tree_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runs.archive_files(spark, tables_dir, run_dir(spark, "archive-files"))
+
+
+def catalog_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    current = ct.catalog_upsert(Tables(spark, tables_dir).catalog_entries)
+    return cj.export_catalog_json(current, "module", run_dir(spark, "catalog-json"), "module-catalog.json")

@@ -104,14 +104,20 @@ def write_keyed_json(entries: DataFrame, folder: str, value_is_json: bool = True
     return ordered.mapInArrow(run, MANIFEST)
 
 
-def read_keyed_json(spark: SparkSession, paths: str | list[str], value_type: T.DataType) -> DataFrame:
+def read_keyed_json(
+    spark: SparkSession, paths: str | list[str], value_type: T.DataType, exclude_suffixes: tuple[str, ...] = ()
+) -> DataFrame:
     """Entries of keyed JSON files: ``file`` (base name), ``key``, ``value``.
 
+    Files whose names end with one of ``exclude_suffixes`` are skipped before
+    parsing (a glob for ``*_urls.json`` also matches ``*_error_urls.json``).
     A file that is not one JSON object of the expected shape fails the read.
     """
     texts = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_name").alias("file"), F.col("value").alias("_text")
     )
+    for suffix in exclude_suffixes:
+        texts = texts.filter(~F.col("file").endswith(suffix))
     parsed = texts.select(
         "file", F.from_json("_text", T.MapType(T.StringType(), value_type), {"mode": "FAILFAST"}).alias("_m")
     )

@@ -111,7 +111,8 @@ def import_crawl_snapshot(spark: SparkSession, folder: str) -> dict[str, DataFra
     """
     def load(name, value_type):
         suffix = RELATIONS[name]
-        entries = read_keyed_json(spark, os.path.join(folder, "*" + suffix), value_type)
+        longer = tuple(s for s in RELATIONS.values() if s != suffix and s.endswith(suffix))
+        entries = read_keyed_json(spark, os.path.join(folder, "*" + suffix), value_type, longer)
         return entries.select(file_name_prefix(F.col("file"), suffix).alias("site"), F.col("key").alias("url"), "value")
 
     urls = load("urls", URL_RECORD).filter(F.col("url").isNotNull()).select(

@@ -21,7 +21,7 @@ from sitelens.operators import links as lk
 from sitelens.operators import pages as pg
 from sitelens.operators import responses as rs
 from sitelens.operators import tree as tr
-from sitelens.session import materialize
+from sitelens.session import materialize, run_dir
 from sitelens.sources.tables import Tables
 
 
@@ -44,9 +44,17 @@ class CrawlGraph:
         self._store: str | None = None
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, tables_dir: str) -> "CrawlGraph":
+    def from_dir(cls, spark: SparkSession, tables_dir: str, persist: bool = True) -> "CrawlGraph":
+        """The graph of the tables in ``tables_dir``.
+
+        With ``persist`` (the default) the shared relations are written once
+        under a fresh run folder of the session's work folder, so reports
+        that read the inventory or the adjacency several times parse the
+        corpus and follow redirects only once.
+        """
         t = Tables(spark, tables_dir)
-        return cls(t.captures, t.responses, t.crawl_hosts, t.ignore_rules)
+        g = cls(t.captures, t.responses, t.crawl_hosts, t.ignore_rules)
+        return g.persist_to(run_dir(spark, "crawl-graph")) if persist else g
 
     def persist_to(self, folder: str) -> "CrawlGraph":
         """Write shared relations under ``folder`` when first built."""

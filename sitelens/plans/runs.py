@@ -41,7 +41,7 @@ def build_crawl_graph(spark: SparkSession, tables_dir: str, out: str) -> DataFra
     (``errors``) and rejected links (``ignored``) under ``out``.  Returns
     the inventory.
     """
-    g = CrawlGraph.from_dir(spark, tables_dir).persist_to(os.path.join(out, "_shared"))
+    g = CrawlGraph.from_dir(spark, tables_dir, persist=False).persist_to(os.path.join(out, "_shared"))
     inventory = _write(g.inventory, out, "urls")
     _write(g.adjacency, out, "adjacency")
     _write(g.redirects.filter(F.col("hops") > 0), out, "redirects")
@@ -72,14 +72,14 @@ def site_summary(g: CrawlGraph) -> DataFrame:
 
 def crawl_site_summary(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """The whole analysis job: writes and returns the per-site summary."""
-    g = CrawlGraph.from_dir(spark, tables_dir).persist_to(os.path.join(out, "_shared"))
+    g = CrawlGraph.from_dir(spark, tables_dir, persist=False).persist_to(os.path.join(out, "_shared"))
     return _write(site_summary(g), out, "site_summary")
 
 
 def crawl_snapshot_export(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Write the five crawl relations of every site as keyed JSON files under
     ``out``; returns the manifest."""
-    g = CrawlGraph.from_dir(spark, tables_dir).persist_to(os.path.join(out, "_shared"))
+    g = CrawlGraph.from_dir(spark, tables_dir, persist=False).persist_to(os.path.join(out, "_shared"))
     sites = g.captures.select("site").distinct()
     redirects = g.redirects.filter(F.col("hops") > 0)
     manifest = export_crawl_snapshot(sites, g.inventory, g.adjacency, redirects, g.broken, g.ignored, os.path.join(out, "json"))

@@ -14,8 +14,11 @@ from urllib.parse import urljoin
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_REST = F.lit(1 << 30)
+def _rest() -> Column:
+    """A substring length that reaches the end of any URL."""
+    return F.lit(1 << 30)
 
 
 def _col(c: Column | str) -> Column:
@@ -28,7 +31,7 @@ def strip_fragment(url: Column | str) -> Column:
 
 
 def _after_scheme_sep(url: Column) -> Column:
-    return url.substr(F.instr(url, "://") + 3, _REST)
+    return url.substr(F.instr(url, "://") + 3, _rest())
 
 
 def authority(url: Column | str) -> Column:
@@ -60,9 +63,9 @@ def canonical_url(url: Column | str) -> Column:
     """
     nofrag = strip_fragment(url)
     head = F.regexp_extract(nofrag, r"^[^/?#]*://[^/?#]*", 0)
-    rest = nofrag.substr(F.length(head) + 1, _REST)
+    rest = nofrag.substr(F.length(head) + 1, _rest())
     path = F.regexp_extract(rest, r"^[^?]*", 0)
-    query = rest.substr(F.length(path) + 1, _REST)
+    query = rest.substr(F.length(path) + 1, _rest())
     return F.when(F.length(head) > 0, F.concat(head, F.replace(path, F.lit("//"), F.lit("/")), query)).otherwise(
         nofrag
     )
@@ -107,7 +110,7 @@ def join_url(base: str, ref: str | None) -> str | None:
         return None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def resolve_url(base: pd.Series, ref: pd.Series) -> pd.Series:
     """Resolve ``ref`` against ``base`` (vectorised over an Arrow batch)."""
     return pd.Series([join_url(b, r) for b, r in zip(base, ref)], dtype=object)

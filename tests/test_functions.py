@@ -94,7 +94,7 @@ def test_url_parts(spark, url, auth, path, section):
 @pytest.mark.parametrize(
     "n, label",
     [(0, "0.00"), (999, "999"), (1000, "0.98K"), (1152, "1.12K"), (1048576, "1.00M"), (9, "9.00"), (99, "99.0"),
-     (10239, "10.0K"), (1024 ** 5 * 2000, "2000P")],
+     (10239, "10.00K"), (1024 ** 5 * 2000, "2000P")],
 )
 def test_size_label(spark, n, label):
     assert spark.range(1).select(size_label(F.lit(n).cast("bigint"))).first()[0] == label

@@ -14,14 +14,14 @@ def _unsafe(name: str) -> bool:
     return name.startswith(("/", "\\")) or (len(name) > 1 and name[1] == ":") or ".." in parts
 
 
-def expand_zip(content: bytes | None, dest_dir: str, max_member_bytes: int = MAX_MEMBER_BYTES) -> list[dict]:
+def expand_zip(content: bytes | None, dest_dir: str | None, max_member_bytes: int = MAX_MEMBER_BYTES) -> list[dict]:
     """Member rows of one archive: ``member, path, n_bytes, error, data``.
 
     An unreadable archive gives one row with only ``error``.  Directory
     entries are skipped.  Members named with an absolute path or a ``..``
     segment, members over the size cap and members whose data fails its CRC
     check get an error row and no path, so nothing lands outside
-    ``dest_dir``.
+    ``dest_dir``.  Without a destination every member gets an error row.
     """
     try:
         zf = zipfile.ZipFile(io.BytesIO(content or b""))
@@ -36,6 +36,8 @@ def expand_zip(content: bytes | None, dest_dir: str, max_member_bytes: int = MAX
         row = {"member": name, "path": None, "n_bytes": None, "error": None, "data": None}
         if _unsafe(name):
             row["error"] = "member path escapes the destination"
+        elif dest_dir is None:
+            row["error"] = "archive has no destination folder"
         elif info.file_size > max_member_bytes:
             row["error"] = f"member larger than {max_member_bytes} bytes"
         else:

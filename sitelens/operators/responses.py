@@ -35,16 +35,40 @@ RESPONSE_COLUMNS = [
 
 MAX_REQUESTS = 5
 
+# Order of the answers to one (url, method): the latest fetch wins; rows
+# fetched at the same instant are ranked by recording time and then by their
+# other fields (NULL lowest), so the choice never depends on how the log is
+# split into files or batches.
+ANSWER_ORDER = [
+    "fetched_at",
+    "recorded_at",
+    "status",
+    "error",
+    "location",
+    "final_url",
+    "content_type",
+    "content_length",
+    "etag",
+    "last_modified",
+    "site",
+]
+
+
+def answer_order(prefix: str = "") -> Column:
+    """Sort key of an answer; ``prefix`` selects fields inside a struct."""
+    return F.struct(*[F.col(prefix + c).alias(c) for c in ANSWER_ORDER])
+
 
 def latest_responses(responses: DataFrame) -> DataFrame:
-    """One row per (url, method): the latest fetch, and how many distinct
-    rows the log holds for it (exact repeats count once)."""
+    """One row per (url, method): the latest fetch (ties broken by
+    ``ANSWER_ORDER``), and how many distinct rows the log holds for it
+    (exact repeats count once)."""
     payload = F.struct(*[c for c in RESPONSE_COLUMNS if c not in ("url", "method")])
     whole_row = F.struct(*responses.columns)
     return (
         responses.groupBy("url", "method")
         .agg(
-            F.max_by(payload, F.col("fetched_at")).alias("_r"),
+            F.max_by(payload, answer_order()).alias("_r"),
             F.count_distinct(whole_row).alias("attempts"),
         )
         .select("url", "method", "_r.*", "attempts")

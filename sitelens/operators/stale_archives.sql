@@ -6,7 +6,7 @@ WITH cur AS (
 ),
 heads AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, recorded_at DESC, status DESC NULLS LAST, error DESC NULLS LAST, location DESC NULLS LAST, final_url DESC NULLS LAST, content_type DESC NULLS LAST, content_length DESC NULLS LAST, etag DESC NULLS LAST, last_modified DESC NULLS LAST, site DESC NULLS LAST) AS rn
     FROM (SELECT DISTINCT * FROM responses) WHERE method = 'HEAD') WHERE rn = 1
 ),
 mods AS (

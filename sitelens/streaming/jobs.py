@@ -17,6 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitelens.operators.responses import answer_order
 from sitelens.session import materialize
 from sitelens.sources.tables import CAPTURES, RESPONSES
 from sitelens.streaming.state import VersionedTable, upsert
@@ -214,12 +215,10 @@ def _row_digest(df: DataFrame) -> F.Column:
 
 def merge_latest_heads(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     heads = batch.filter(F.col("method") == "HEAD")
-    part = heads.groupBy("url").agg(
-        F.max_by(F.struct("site", "status", "error", "fetched_at"), "fetched_at").alias("_last")
-    )
+    part = heads.groupBy("url").agg(F.max_by(answer_order(), answer_order()).alias("_last"))
     if state is None:
         return part
-    return part.unionByName(state).groupBy("url").agg(F.max_by("_last", "_last.fetched_at").alias("_last"))
+    return part.unionByName(state).groupBy("url").agg(F.max_by("_last", "_last").alias("_last"))
 
 
 def merge_broken_rows(state: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -285,13 +284,15 @@ def merge_seen_digests(state: DataFrame | None, fresh: DataFrame) -> DataFrame:
 
 
 def merge_current_answers(state: DataFrame | None, fresh: DataFrame) -> DataFrame:
+    """Fold new distinct rows into the current answers; ``_r`` holds the
+    answer's fields in ``ANSWER_ORDER``, so the struct is its own sort key."""
     part = fresh.groupBy("url", "method").agg(
-        F.max_by(F.struct(*RESPONSE_FIELDS), "fetched_at").alias("_r"), F.count(F.lit(1)).alias("attempts")
+        F.max(answer_order()).alias("_r"), F.count(F.lit(1)).alias("attempts")
     )
     if state is None:
         return part
     return part.unionByName(state).groupBy("url", "method").agg(
-        F.max_by("_r", "_r.fetched_at").alias("_r"), F.sum("attempts").alias("attempts")
+        F.max("_r").alias("_r"), F.sum("attempts").alias("attempts")
     )
 
 
@@ -322,4 +323,4 @@ def run_latest_responses(spark: SparkSession, source: str, folder: str, max_file
     if answers is None:
         empty = spark.createDataFrame([], RESPONSES).withColumn("digest", F.lit(None).cast("string"))
         answers = merge_current_answers(None, empty)
-    return answers.select("url", "method", "_r.*", F.col("attempts").cast("bigint"))
+    return answers.select("url", "method", *[F.col(f"_r.{c}") for c in RESPONSE_FIELDS], F.col("attempts").cast("bigint"))

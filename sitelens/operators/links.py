@@ -101,9 +101,11 @@ def canonical_edges(links: DataFrame) -> DataFrame:
     )
 
 
-def _rule_rows(ignore_rules: DataFrame):
-    rows = ignore_rules.select("site", "kind", "pattern").distinct().limit(MAX_COMPILED_RULES + 1).collect()
-    return rows if len(rows) <= MAX_COMPILED_RULES else None
+def _rule_rows(ignore_rules: DataFrame, max_compiled: int):
+    """The rules, if there are at most ``max_compiled`` (the read stops one
+    row past the bound); otherwise None."""
+    rows = ignore_rules.select("site", "kind", "pattern").distinct().limit(max_compiled + 1).collect()
+    return rows if len(rows) <= max_compiled else None
 
 
 def _compiled_rule(url: Column, site: Column, rows) -> Column:
@@ -121,28 +123,44 @@ def _compiled_rule(url: Column, site: Column, rows) -> Column:
     return reduce(lambda a, b: a | b, preds) if preds else F.lit(False)
 
 
-def ignored_flag(edges: DataFrame, ignore_rules: DataFrame) -> DataFrame:
+def ignored_flag(edges: DataFrame, ignore_rules: DataFrame, max_compiled: int = MAX_COMPILED_RULES) -> DataFrame:
     """Add ``_ignored``: whether an ignore rule of the edge's site (or of every
     site) rejects ``url``.  Exact rules compare whole URLs; regex rules match
     from the start of the URL."""
-    rows = _rule_rows(ignore_rules)
+    rows = _rule_rows(ignore_rules, max_compiled)
     if rows is not None:
         return edges.withColumn("_ignored", F.coalesce(_compiled_rule(F.col("url"), F.col("site"), rows), F.lit(False)))
-    # A large rule table: exact rules as an equi-join, regex rules as a
-    # join against the rules only (never against other edges).
+    # A large rule table.  Exact rules are equi-joins on the URL.  Regex rules
+    # are folded into one alternation per site (and one for the rules of every
+    # site), so each edge meets at most two patterns through equi-joins on the
+    # site; no edge is ever paired with each rule.
     rules = ignore_rules.select(F.col("site").alias("_rsite"), "kind", "pattern").distinct()
     keys = edges.select("site", "url").distinct()
-    exact = keys.join(
-        rules.filter(F.col("kind") == "exact"),
-        (keys.url == F.col("pattern")) & (F.col("_rsite").isNull() | (F.col("_rsite") == keys.site)),
+    exact = rules.filter(F.col("kind") == "exact")
+    exact_site = keys.join(
+        exact.filter(F.col("_rsite").isNotNull()),
+        (keys.site == F.col("_rsite")) & (keys.url == F.col("pattern")),
         "left_semi",
     )
-    regex = keys.join(
-        rules.filter(F.col("kind") == "regex"),
-        F.expr("url rlike concat('^(?:', pattern, ')')") & (F.col("_rsite").isNull() | (F.col("_rsite") == keys.site)),
-        "left_semi",
+    exact_any = keys.join(exact.filter(F.col("_rsite").isNull()), keys.url == F.col("pattern"), "left_semi")
+    alternation = F.concat_ws("|", F.collect_set(F.concat(F.lit("(?:"), F.col("pattern"), F.lit(")"))))
+    regex = rules.filter(F.col("kind") == "regex")
+    per_site = regex.filter(F.col("_rsite").isNotNull()).groupBy("_rsite").agg(alternation.alias("_pat"))
+    # Rules of every site fold into one pattern, read as a scalar subquery.
+    any_site = regex.filter(F.col("_rsite").isNull()).agg(alternation.alias("_pat")).scalar()
+    regex_site = keys.join(per_site, keys.site == F.col("_rsite")).filter(
+        F.expr("url rlike concat('^(?:', _pat, ')')")
+    ).select("site", "url")
+    regex_any = keys.filter(
+        (any_site != F.lit("")) & F.regexp_like(F.col("url"), F.concat(F.lit("^(?:"), any_site, F.lit(")")))
+    )
+    hits = (
+        exact_site.unionByName(exact_any)
+        .unionByName(regex_site)
+        .unionByName(regex_any)
+        .distinct()
+        .withColumn("_ignored", F.lit(True))
     )
-    hits = exact.unionByName(regex).distinct().withColumn("_ignored", F.lit(True))
     return edges.join(hits, ["site", "url"], "left").fillna({"_ignored": False})
 
 

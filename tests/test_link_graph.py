@@ -119,3 +119,22 @@ def test_global_nav_threshold_is_strict(graph):
     assert an.global_nav_links(graph.inventory, graph.pages).count() == 0
     by_pages = rows_of(an.global_nav_links(graph.inventory, graph.pages, 0.5, "pages"), "url")
     assert by_pages == {(A + "/p1",), (A + "/p2",), ("http://cdn.a.test/i.png",)}
+
+
+def test_large_rule_tables_join_instead_of_compiling(spark, table):
+    from sitelens.operators import links as lk
+
+    edges = spark.createDataFrame(
+        [(case.SITE, u) for u in case.SCOPED_FROM_HOME + case.REJECTED_FROM_HOME]
+        + [("other.site", "http://a.test/p1"), ("b.test", "http://a.test/skip/x")],
+        "site string, url string",
+    )
+    rules = table("ignore_rules", case.IGNORE_RULES)
+    compiled = rows_of(lk.ignored_flag(edges, rules), "site", "url", "_ignored")
+    joined_flags = lk.ignored_flag(edges, rules, max_compiled=0)
+    assert rows_of(joined_flags, "site", "url", "_ignored") == compiled
+    assert (case.SITE, A + "/skip/this", True) in compiled
+    assert ("other.site", "http://a.test/p1", True) in compiled
+    assert ("b.test", "http://a.test/skip/x", False) in compiled
+    plan = joined_flags._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan

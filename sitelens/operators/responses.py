@@ -146,13 +146,18 @@ def _summarise(chains: DataFrame) -> DataFrame:
     )
 
 
-def resolve_redirects(targets: DataFrame, current: DataFrame) -> DataFrame:
+def resolve_redirects(targets: DataFrame, current: DataFrame | None = None, heads: DataFrame | None = None) -> DataFrame:
     """Redirect resolution of distinct (site, url) targets with internals.
 
-    Keeps ``_req*``, ``_r*`` and ``_final`` (the answer to the last request)
-    for the classification and chain reports.
+    Takes the current answers, or ``heads`` already built by ``head_answers``
+    (the five joins read them five times, so a caller that stores them once
+    avoids resolving every Location header five times).  Keeps ``_req*``,
+    ``_r*`` and ``_final`` (the answer to the last request) for the
+    classification and chain reports.
     """
-    return _summarise(follow_redirects(targets.select("site", "url").distinct(), head_answers(current)))
+    if heads is None:
+        heads = head_answers(current)
+    return _summarise(follow_redirects(targets.select("site", "url").distinct(), heads))
 
 
 def redirect_resolution(resolved: DataFrame) -> DataFrame:

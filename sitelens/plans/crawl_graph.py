@@ -100,9 +100,14 @@ class CrawlGraph:
     def current(self) -> DataFrame:
         return self._get("current", lambda: rs.latest_responses(self.responses), shared=True)
 
+    @property
+    def heads(self) -> DataFrame:
+        """Current HEAD answers with resolved redirect targets."""
+        return self._get("heads", lambda: rs.head_answers(self.current), shared=True)
+
     @property
     def resolved(self) -> DataFrame:
-        return self._get("resolved", lambda: rs.resolve_redirects(self.scoped, self.current), shared=True)
+        return self._get("resolved", lambda: rs.resolve_redirects(self.scoped, heads=self.heads), shared=True)
 
     @property
     def redirects(self) -> DataFrame:

@@ -25,6 +25,7 @@ JOBS = {
     "catalog_upsert": [jobs.catalog_upsert],
     "catalog_migration": [jobs.catalog_migration],
     "archive_refresh_plan": [jobs.archive_refresh_plan],
+    "catalog_change_log": [jobs.catalog_change_log],
     "recapture_changes": [jobs.recapture_changes],
     "stale_archives": [jobs.stale_archives],
     "incremental_crawl_merge": [jobs.incremental_crawl_merge],

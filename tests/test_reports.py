@@ -199,3 +199,43 @@ def test_crawl_depth_histogram(graph, duck, spark):
         SELECT r.site, r.depth::INT AS depth, count(*) AS urls,
                count(*) FILTER (WHERE i.content_type = 'text/html' OR r.depth = 0) AS html
         FROM reached r LEFT JOIN inventory i USING (site, url) GROUP BY ALL""")
+
+
+def test_tree_media_rollup_counts_occurrences(graph, duck):
+    from sitelens.operators import tree as tr
+
+    duck.register("tree", graph.tree.drop("ancestors").toPandas())
+    check(tr.tree_media_rollup(graph.tree, graph.inventory), duck, """
+        SELECT t.site, i.content_type, count(*) AS count, coalesce(sum(i.content_length), 0) AS bytes
+        FROM tree t JOIN inventory i USING (site, url) WHERE t.kind = 'media' GROUP BY ALL""")
+
+
+def test_site_summary(graph, duck, spark):
+    from sitelens.plans.runs import site_summary
+
+    from pyspark.sql import functions as F
+
+    duck.register("captures", graph.captures.select("site", "url", F.col("html").isNotNull().alias("has_html")).toPandas())
+    duck.register("broken", graph.broken.toPandas())
+    check(site_summary(graph), duck, """
+        WITH k AS (SELECT site, url FROM adjacency UNION SELECT site, unnest(children) FROM adjacency),
+        cov AS (
+          SELECT i.site, count(*) AS not_parsed,
+                 count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.site = i.site AND k.url = i.url)) AS not_known
+          FROM inventory i
+          WHERE i.content_type = 'text/html' AND NOT EXISTS (SELECT 1 FROM pages p WHERE p.site = i.site AND p.url = i.url)
+          GROUP BY i.site),
+        inv AS (
+          SELECT site, count(*) AS urls, sum(content_length) AS bytes,
+                 count(*) FILTER (WHERE content_type = 'text/html') AS html_urls,
+                 count(*) FILTER (WHERE content_type = 'broken-link') AS broken_urls,
+                 count(*) FILTER (WHERE real_url <> url) AS redirected_urls
+          FROM inventory GROUP BY site),
+        parsed AS (SELECT site, count(DISTINCT url) AS parsed_pages FROM captures WHERE has_html GROUP BY site),
+        err AS (SELECT site, count(*) AS error_rows FROM broken GROUP BY site)
+        SELECT s.site, coalesce(parsed_pages, 0) AS parsed_pages, coalesce(urls, 0) AS urls, coalesce(bytes, 0) AS bytes,
+               coalesce(html_urls, 0) AS html_urls, coalesce(broken_urls, 0) AS broken_urls,
+               coalesce(redirected_urls, 0) AS redirected_urls, coalesce(not_parsed, 0) AS not_parsed,
+               coalesce(not_known, 0) AS not_known, coalesce(error_rows, 0) AS error_rows
+        FROM (SELECT DISTINCT site FROM captures) s
+        LEFT JOIN parsed USING (site) LEFT JOIN inv USING (site) LEFT JOIN cov USING (site) LEFT JOIN err USING (site)""")

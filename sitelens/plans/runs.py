@@ -103,7 +103,8 @@ def offline_article_copy(spark: SparkSession, tables_dir: str, out: str) -> Data
     pending = ct.pending_captures(articles, t.saved_files, "article")
     _write(of.media_download_plan(g.inventory, t.saved_files), out, "media_plan")
     html = of.parsed_page_html(t.captures).join(pending.select("site", "url", "path"), ["site", "url"])
-    simple = of.simplified_pages(html)
+    # Written once: both the pages to localize and the error rows read it.
+    simple = _write(of.simplified_pages(html), out, "simplified")
     ok = simple.filter(F.col("error").isNull())
     local = of.localized_media_links(ok, of.local_media_map(g.scoped, g.inventory))
     files = local.join(pending.select("site", "url", "path"), ["site", "url"]).select(

@@ -239,3 +239,36 @@ def test_site_summary(graph, duck, spark):
                coalesce(not_known, 0) AS not_known, coalesce(error_rows, 0) AS error_rows
         FROM (SELECT DISTINCT site FROM captures) s
         LEFT JOIN parsed USING (site) LEFT JOIN inv USING (site) LEFT JOIN cov USING (site) LEFT JOIN err USING (site)""")
+
+
+def test_mirror_set(graph, duck):
+    duck.register("reached_all", graph.reached.drop("key", "ancestors").toPandas())
+    got = cr.mirror_set(graph.reached, graph.scoped, graph.inventory, ["/es", "/articles"], 3)
+    check(got, duck, r"""
+        WITH r AS (
+          SELECT *, CASE WHEN strpos(url, '://') > 0
+                         THEN regexp_extract(substr(url, strpos(url, '://') + 3), '^[^/?#]*([^?#]*)', 1) END AS path
+          FROM reached_all),
+        pages_ AS (
+          SELECT DISTINCT r.site, r.url FROM r LEFT JOIN inventory i USING (site, url)
+          WHERE r.depth = 0 OR (r.depth <= 3 AND i.content_type = 'text/html'
+                AND (path = '/es' OR starts_with(path, '/es/') OR path = '/articles' OR starts_with(path, '/articles/')))),
+        assets AS (
+          SELECT DISTINCT s.site, s.url FROM scoped s JOIN pages_ p ON p.site = s.site AND p.url = s.page_url
+          WHERE s.is_asset)
+        SELECT site, url, 'page' AS role FROM pages_
+        UNION ALL
+        SELECT site, url, 'asset' FROM assets a WHERE NOT EXISTS (SELECT 1 FROM pages_ p WHERE p.site = a.site AND p.url = a.url)""")
+
+
+def test_pruned_site_tree_removes_navigation_leaves_once(graph, duck):
+    from sitelens.operators import tree as tr
+
+    nav = an.global_nav_links(graph.inventory, graph.pages, 0.3, "pages")
+    duck.register("nav", nav.toPandas())
+    duck.register("tree_all", graph.tree.drop("ancestors").toPandas())
+    pruned = tr.pruned_site_tree(graph.tree, nav).drop("ancestors")
+    check(pruned, duck, """
+        SELECT * FROM tree_all t
+        WHERE NOT (t.is_leaf AND EXISTS (SELECT 1 FROM nav n WHERE n.site = t.site AND n.url = t.url))""")
+    assert pruned.count() < graph.tree.count()

@@ -129,6 +129,14 @@ def section_size_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.section_size_rollup(_graph(spark, tables_dir).inventory)
 
 
+def host_type_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.host_type_rollup(_graph(spark, tables_dir).inventory)
+
+
+def redirect_alias_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.redirect_alias_groups(_graph(spark, tables_dir).inventory)
+
+
 def top_linked_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.top_linked_urls(_graph(spark, tables_dir).scoped, 10)
 

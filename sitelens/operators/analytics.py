@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitelens.functions.urls import canonical_url, directory_of, first_section, path_segments, size_label
+from sitelens.functions.urls import authority, canonical_url, directory_of, first_section, path_segments, size_label
 
 BROKEN = "broken-link"
 
@@ -142,6 +142,44 @@ def section_size_rollup(inventory: DataFrame) -> DataFrame:
     )
 
 
+def host_type_rollup(inventory: DataFrame) -> DataFrame:
+    """URL count and bytes per site, host and content type.
+
+    The host is the URL's authority as written (port and case kept), so a
+    site's main host and its media hosts are sized apart: what an offline copy
+    downloads from each.
+    """
+    return (
+        inventory.withColumn("host", authority("url"))
+        .groupBy("site", "host", "content_type")
+        .agg(
+            F.count(F.lit(1)).alias("urls"),
+            F.coalesce(F.sum("content_length"), F.lit(0)).cast("bigint").alias("bytes"),
+        )
+    )
+
+
+def redirect_alias_groups(inventory: DataFrame) -> DataFrame:
+    """Final URLs that several inventory URLs resolve to.
+
+    One row per (site, real_url) reached from at least two inventory URLs:
+    ``aliases`` = those URLs, ``refs`` = their summed reference counts,
+    ``content_type`` and ``content_length`` = the answer they share.  Each
+    group is downloaded once, not once per alias.
+    """
+    return (
+        inventory.groupBy("site", "real_url")
+        .agg(
+            F.count(F.lit(1)).alias("aliases"),
+            F.sum("count").cast("bigint").alias("refs"),
+            F.max("content_type").alias("content_type"),
+            F.max("content_length").alias("content_length"),
+        )
+        .filter(F.col("aliases") >= 2)
+        .select("site", "real_url", "content_type", "content_length", "aliases", "refs")
+    )
+
+
 def top_linked_urls(scoped: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most linked in-scope URLs of each site by linking pages."""
     agg = scoped.groupBy("site", "url").agg(

@@ -272,3 +272,18 @@ def test_pruned_site_tree_removes_navigation_leaves_once(graph, duck):
         SELECT * FROM tree_all t
         WHERE NOT (t.is_leaf AND EXISTS (SELECT 1 FROM nav n WHERE n.site = t.site AND n.url = t.url))""")
     assert pruned.count() < graph.tree.count()
+
+
+def test_host_type_rollup(graph, duck):
+    check(an.host_type_rollup(graph.inventory), duck, r"""
+        SELECT site, CASE WHEN strpos(url, '://') > 0
+                          THEN regexp_extract(substr(url, strpos(url, '://') + 3), '^[^/?#]*', 0) END AS host,
+               content_type, count(*) AS urls, coalesce(sum(content_length), 0) AS bytes
+        FROM inventory GROUP BY ALL""")
+
+
+def test_redirect_alias_groups(graph, duck):
+    check(an.redirect_alias_groups(graph.inventory), duck, """
+        SELECT site, real_url, max(content_type) AS content_type, max(content_length) AS content_length,
+               count(*) AS aliases, sum(count) AS refs
+        FROM inventory GROUP BY site, real_url HAVING count(*) >= 2""")

@@ -4,15 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import sys
 
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
-
-from sitelens.sources.tables import SCHEMAS  # noqa: E402
+from sitelens.sources.tables import SCHEMAS
 
 T0 = dt.datetime(2026, 1, 1, 0, 0, 0)
 

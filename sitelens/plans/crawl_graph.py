@@ -21,10 +21,14 @@ from sitelens.operators import links as lk
 from sitelens.operators import pages as pg
 from sitelens.operators import responses as rs
 from sitelens.operators import tree as tr
-from sitelens.session import materialize, run_dir
+from sitelens.session import materialize, run_dir, table_written
 from sitelens.sources.tables import Tables
 
 
+# Relations written once per graph when it persists.
+SHARED = ["link_lists", "edges", "scoped", "current", "heads", "resolved", "inventory", "adjacency"]
+
+
 class CrawlGraph:
     """Lazily built crawl relations over ``captures``, ``responses``,
     ``crawl_hosts`` and ``ignore_rules``."""
@@ -56,6 +60,22 @@ class CrawlGraph:
         g = cls(t.captures, t.responses, t.crawl_hosts, t.ignore_rules)
         return g.persist_to(run_dir(spark, "crawl-graph")) if persist else g
 
+    @classmethod
+    def reopen(cls, spark: SparkSession, tables_dir: str, folder: str) -> "CrawlGraph":
+        """The graph of ``tables_dir`` whose shared relations were written
+        under ``folder`` by an earlier run (``persist_to``).
+
+        Completed relations are read back instead of rebuilt, so reports run
+        after a nightly build parse nothing; missing ones are built and
+        written there.  The caller vouches that the tables did not change.
+        """
+        g = cls.from_dir(spark, tables_dir, persist=False).persist_to(folder)
+        for name in SHARED:
+            path = os.path.join(folder, name)
+            if table_written(spark, path):
+                g._built[name] = spark.read.parquet(path)
+        return g
+
     def persist_to(self, folder: str) -> "CrawlGraph":
         """Write shared relations under ``folder`` when first built."""
         self._store = folder

@@ -62,6 +62,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(work_dir(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def table_written(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet write to ``path`` completed (its ``_SUCCESS`` marker
+    exists), on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return a scan of it.
 
@@ -77,7 +85,9 @@ def build_session(app_name: str = "sitelens", master: str | None = None, **conf:
 
     Adaptive execution re-plans joins and coalesces partitions at run time and
     splits skewed join partitions (hot sites, navigation URLs).  Arrow batches
-    are kept small because one row may hold a page of hundreds of kilobytes.
+    are bounded by rows and by bytes, because one row may hold a page of
+    hundreds of kilobytes.  Streaming aggregation state lives in RocksDB on
+    executor disk instead of the JVM heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -88,6 +98,10 @@ def build_session(app_name: str = "sitelens", master: str | None = None, **conf:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(32 << 20),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
         "spark.ui.enabled": "false",
     }
     defaults.update(conf)

@@ -48,3 +48,14 @@ def test_page_parse_reads_only_needed_columns(spark, data_root):
     plan = plan_of(g.link_lists)
     assert "PushedFilters: [IsNotNull(html)]" in plan
     assert "status" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_reopened_graph_reads_written_relations(spark, data_root, tmp_path):
+    tables = os.path.join(data_root, "sf0.001")
+    first = CrawlGraph.from_dir(spark, tables, persist=False).persist_to(str(tmp_path))
+    expected = sorted(first.inventory.collect())
+    again = CrawlGraph.reopen(spark, tables, str(tmp_path))
+    plan = plan_of(again.inventory)
+    assert "MapInArrow" not in plan and "ArrowEvalPython" not in plan
+    assert sorted(again.inventory.collect()) == expected
+    assert again.adjacency.count() == first.adjacency.count()

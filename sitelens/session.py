@@ -62,12 +62,17 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(work_dir(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def table_written(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet write to ``path`` completed (its ``_SUCCESS`` marker
-    exists), on any file system Spark can reach."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+    exists)."""
+    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:

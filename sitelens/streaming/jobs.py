@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.operators.responses import answer_order
-from sitelens.session import materialize
+from sitelens.session import materialize, path_exists
 from sitelens.sources.tables import CAPTURES, RESPONSES
 from sitelens.streaming.state import VersionedTable, upsert
 
@@ -278,11 +278,6 @@ RESPONSE_FIELDS = [
 ]
 
 
-def merge_seen_digests(state: DataFrame | None, fresh: DataFrame) -> DataFrame:
-    part = fresh.select("url", "method", "digest")
-    return part if state is None else state.unionByName(part)
-
-
 def merge_current_answers(state: DataFrame | None, fresh: DataFrame) -> DataFrame:
     """Fold new distinct rows into the current answers; ``_r`` holds the
     answer's fields in ``ANSWER_ORDER``, so the struct is its own sort key."""
@@ -299,23 +294,24 @@ def merge_current_answers(state: DataFrame | None, fresh: DataFrame) -> DataFram
 def run_latest_responses(spark: SparkSession, source: str, folder: str, max_files: int | None = None) -> DataFrame:
     """Current answer per (url, method) from a response log read as a stream.
 
-    Each distinct row is counted once, by a digest of all its columns kept in
-    a seen-rows table; a late row replaces the answer only if it was fetched
-    later.  ``attempts`` counts distinct rows.
+    Each distinct row is counted once: a batch keeps only rows whose digest
+    (of all columns) no earlier batch wrote.  The new rows of every batch are
+    written once under ``fresh/batch=<id>`` and never rewritten; later batches
+    read them back as the set of rows already seen.  A late row replaces the
+    answer only if it was fetched later.  ``attempts`` counts distinct rows.
     """
-    seen = VersionedTable(spark, os.path.join(folder, "seen"))
     current = VersionedTable(spark, os.path.join(folder, "current"))
+    log = os.path.join(folder, "fresh")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if current.done(batch_id) and seen.done(batch_id):
+        if current.done(batch_id):
             return
         fresh = batch.select("*", _row_digest(batch).alias("digest")).dropDuplicates(["url", "method", "digest"])
-        known = seen.before(batch_id)
-        if known is not None:
+        if path_exists(spark, log):
+            # Streaming runs batches in order, so every earlier batch is complete.
+            known = spark.read.parquet(log).filter(F.col("batch") < batch_id).select("url", "method", "digest")
             fresh = fresh.join(known, ["url", "method", "digest"], "left_anti")
-        # New distinct rows of this batch, written once and read by both merges.
-        fresh = materialize(fresh, os.path.join(folder, "fresh", f"{batch_id:020d}"))
-        upsert(seen, batch_id, lambda cur: merge_seen_digests(cur, fresh))
+        fresh = materialize(fresh, os.path.join(log, f"batch={batch_id}"))
         upsert(current, batch_id, lambda cur: merge_current_answers(cur, fresh))
 
     _run(read_stream(spark, source, RESPONSES, max_files), handle, os.path.join(folder, "checkpoint"))

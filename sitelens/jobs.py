@@ -17,7 +17,6 @@ from sitelens.operators import links as lk
 from sitelens.operators import offline as of
 from sitelens.operators import responses as rs
 from sitelens.operators import tree as tr
-from sitelens.operators import validate as va
 from sitelens.plans import runs
 from sitelens.plans.crawl_graph import CrawlGraph
 from sitelens.session import run_dir
@@ -209,14 +208,11 @@ def tree_media_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def captures_ingest_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return va.validate_captures(t.captures, t.crawl_hosts)
+    return runs.ingest_captures(spark, tables_dir, run_dir(spark, "captures-ingest"))
 
 
 def catalog_ingest_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ct.validate_catalog_records(Tables(spark, tables_dir).catalog_entries).select(
-        "entry_id", "perma_ref", "valid", "reason"
-    )
+    return runs.ingest_catalog_records(spark, tables_dir, run_dir(spark, "catalog-ingest"))
 
 
 # Catalogs ------------------------------------------------------------------
@@ -245,11 +241,11 @@ def catalog_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ct.catalog_upsert(Tables(spark, tables_dir).catalog_entries)
+    return runs.upsert_catalog(spark, tables_dir, run_dir(spark, "catalog"))
 
 
 def catalog_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ct.catalog_migration(ct.catalog_upsert(Tables(spark, tables_dir).catalog_entries))
+    return runs.migrate_catalog(spark, tables_dir, run_dir(spark, "catalog"))
 
 
 def archive_refresh_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,9 +281,7 @@ def localized_media_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    plan = ct.archive_refresh_plan(ct.catalog_upsert(t.catalog_entries), t.saved_files)
-    return of.expand_archives(t.archives, plan).drop("content")
+    return runs.expand_planned_archives(spark, tables_dir, run_dir(spark, "archive-expansion"))
 
 
 # Streaming -----------------------------------------------------------------

@@ -18,8 +18,10 @@ from sitelens.operators import analytics as an
 from sitelens.operators import catalog as ct
 from sitelens.operators import offline as of
 from sitelens.operators import responses as rs
+from sitelens.operators import validate as va
 from sitelens.plans.crawl_graph import CrawlGraph
 from sitelens.session import materialize
+from sitelens.streaming.state import VersionedTable, upsert
 from sitelens.sources.files import write_file_tree
 from sitelens.sources.snapshot import export_crawl_snapshot
 from sitelens.sources.tables import Tables
@@ -175,3 +177,65 @@ def archive_files(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
 def current_responses_table(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Write the current answer per (url, method) as a table."""
     return _write(rs.latest_responses(Tables(spark, tables_dir).responses), out, "current_responses")
+
+
+# Ingest validation --------------------------------------------------------------
+
+
+def ingest_captures(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Validate raw captures (read with their explicit schema): valid rows go
+    whole to the clean table ``out/clean``, invalid rows with their reason to
+    ``out/quarantine``.  Returns the verdict per capture."""
+    t = Tables(spark, tables_dir)
+    verdicts = _write(va.validate_captures(t.captures, t.crawl_hosts), out, "verdicts")
+    rows = t.captures.join(verdicts.select("capture_id", "valid", "reason"), "capture_id")
+    _write(rows.filter("valid").drop("valid", "reason"), out, "clean")
+    _write(rows.filter(~F.col("valid")).drop("valid"), out, "quarantine")
+    return verdicts
+
+
+def ingest_catalog_records(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Validate raw catalog records: valid ones to ``out/clean``, invalid ones
+    with their reason to ``out/quarantine``.  Returns the verdicts."""
+    checked = _write(ct.validate_catalog_records(Tables(spark, tables_dir).catalog_entries), out, "checked")
+    _write(checked.filter("valid").drop("valid", "reason"), out, "clean")
+    _write(checked.filter(~F.col("valid")).drop("valid"), out, "quarantine")
+    return checked.select("entry_id", "perma_ref", "valid", "reason")
+
+
+# Stored catalog -------------------------------------------------------------------
+
+
+def upsert_catalog(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Merge the scraped record versions into the stored record log under
+    ``out/records`` (each entry id once; every run adds a committed version),
+    then write the replaced current catalog to ``out/catalog`` and return
+    it.  Running it again with the same records changes nothing."""
+    log = VersionedTable(spark, os.path.join(out, "records"))
+    run = (log.last_batch() or 0) + 1
+    upsert(log, run, lambda stored: ct.merge_records(stored, Tables(spark, tables_dir).catalog_entries))
+    return _write(ct.catalog_upsert(log.current()), out, "catalog")
+
+
+def migrate_catalog(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Upsert the catalog, then write the migrated catalog back as the table
+    ``out/catalog_migrated`` and return it."""
+    current = upsert_catalog(spark, tables_dir, out)
+    return _write(ct.catalog_migration(current), out, "catalog_migrated")
+
+
+# Archives ---------------------------------------------------------------------------
+
+
+def expand_planned_archives(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Expand the archives the refresh plan marks for expansion, write every
+    member file under ``out/site/<dest_dir>``, and return one row per member
+    or failure (every error row kept)."""
+    t = Tables(spark, tables_dir)
+    plan = ct.archive_refresh_plan(ct.catalog_upsert(t.catalog_entries), t.saved_files)
+    expanded = _write(of.expand_archives(t.archives, plan), out, "expanded")
+    manifest = write_file_tree(expanded.filter(F.col("path").isNotNull()).select("path", "content"), os.path.join(out, "site"))
+    failed = manifest.filter(F.col("error").isNotNull()).count()
+    if failed:
+        raise RuntimeError(f"{failed} member files could not be written")
+    return expanded.drop("content")

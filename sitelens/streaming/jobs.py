@@ -244,22 +244,38 @@ def broken_targets_view(latest: DataFrame, broken: DataFrame) -> DataFrame:
     )
 
 
+def merge_alerts(state: DataFrame | None, view: DataFrame, touched: DataFrame) -> DataFrame:
+    """Upsert by URL: the alerts of the URLs a batch touched replace theirs
+    (a URL whose answer recovered loses its alert); other URLs keep theirs."""
+    fresh = view.join(touched, "url", "left_semi")
+    if state is None:
+        return fresh
+    return state.join(touched, "url", "left_anti").unionByName(fresh)
+
+
 def run_broken_targets(spark: SparkSession, source: str, folder: str, max_files: int | None = None) -> DataFrame:
-    """URLs whose current HEAD answer is broken, with when they first were;
-    alerts are upserted by URL as answers arrive."""
+    """URLs whose current HEAD answer is broken, with when they first were.
+
+    Each batch folds its HEAD rows into the latest answers and the broken
+    history, then upserts the alerts of the URLs it touched into the alerts
+    table, which it returns."""
     latest = VersionedTable(spark, os.path.join(folder, "latest"))
     broken = VersionedTable(spark, os.path.join(folder, "broken"))
+    alerts = VersionedTable(spark, os.path.join(folder, "alerts"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert(broken, batch_id, lambda cur: merge_broken_rows(cur, batch))
         upsert(latest, batch_id, lambda cur: merge_latest_heads(cur, batch))
+        touched = batch.filter(F.col("method") == "HEAD").select("url").distinct()
+        view = broken_targets_view(latest.current(), broken.current())
+        upsert(alerts, batch_id, lambda cur: merge_alerts(cur, view, touched))
 
     _run(read_stream(spark, source, RESPONSES, max_files), handle, os.path.join(folder, "checkpoint"))
-    lt, br = latest.current(), broken.current()
-    if lt is None or br is None:
+    current = alerts.current()
+    if current is None:
         empty = spark.createDataFrame([], RESPONSES)
-        lt, br = merge_latest_heads(None, empty), merge_broken_rows(None, empty)
-    return broken_targets_view(lt, br)
+        return broken_targets_view(merge_latest_heads(None, empty), merge_broken_rows(None, empty))
+    return current
 
 
 # Current responses -----------------------------------------------------------

@@ -52,3 +52,15 @@ def test_latest_responses_stream_equals_batch_with_repeats(spark, data_root, tmp
     _stage(parts[3:], source)
     got = sj.run_latest_responses(spark, source, state, max_files=1)
     assert rows_of(got) == rows_of(latest_responses(responses).select(*got.columns))
+
+
+def test_broken_target_alerts_equal_batch_after_restart(spark, data_root, tmp_path):
+    responses = read_table(spark, os.path.join(data_root, "odd"), "responses")
+    parts = _split(responses, str(tmp_path / "parts"), "fetched_at", 4)
+    source, state = str(tmp_path / "source"), str(tmp_path / "state")
+    _stage(parts[:2], source)
+    sj.run_broken_targets(spark, source, state, max_files=1).count()
+    _stage(parts[2:], source)
+    got = sj.run_broken_targets(spark, source, state, max_files=1)
+    want = sj.broken_targets_view(sj.merge_latest_heads(None, responses), sj.merge_broken_rows(None, responses))
+    assert rows_of(got) == rows_of(want)

@@ -183,11 +183,26 @@ def response_windows(responses: DataFrame, watermark: str = LATE_ROWS) -> DataFr
     )
 
 
+def finished_windows(windows: DataFrame, watermark: str = LATE_ROWS) -> DataFrame:
+    """Windows that ended before the watermark: the latest window start seen,
+    less the allowed lateness.  Spark drops rows older than the watermark, so
+    their counts no longer change."""
+    horizon = windows.agg(F.max("window_start").alias("_h")).select(
+        (F.col("_h") - F.expr(f"INTERVAL {watermark}")).alias("_h")
+    )
+    return windows.join(horizon, F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.col("_h")).drop("_h")
+
+
 def run_response_windows(spark: SparkSession, source: str, folder: str, max_files: int | None = None) -> DataFrame:
-    """Stream responses into hourly windows.  Windows are updated while open
-    and written as replace-by-key upserts, so a restart neither loses nor
-    double counts rows."""
+    """Stream responses into hourly windows.
+
+    Windows are updated while open and written as replace-by-key upserts, so
+    a restart neither loses nor double counts rows; every batch also appends
+    the windows that have just finished to ``finished/batch=<id>``, each once.
+    Returns all windows, open ones included.
+    """
     table = VersionedTable(spark, os.path.join(folder, "windows"))
+    finished_log = os.path.join(folder, "finished")
     keys = ["site", "window_start", "status_class"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -197,6 +212,11 @@ def run_response_windows(spark: SparkSession, source: str, folder: str, max_file
             return cur.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
 
         upsert(table, batch_id, merge)
+        done = finished_windows(table.current())
+        if path_exists(spark, finished_log):
+            appended = spark.read.parquet(finished_log).filter(F.col("batch") < batch_id).select(*keys)
+            done = done.join(appended, keys, "left_anti")
+        done.write.mode("overwrite").parquet(os.path.join(finished_log, f"batch={batch_id}"))
 
     stream = response_windows(read_stream(spark, source, RESPONSES, max_files))
     _run(stream, handle, os.path.join(folder, "checkpoint"), output_mode="update")

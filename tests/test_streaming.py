@@ -64,3 +64,29 @@ def test_broken_target_alerts_equal_batch_after_restart(spark, data_root, tmp_pa
     got = sj.run_broken_targets(spark, source, state, max_files=1)
     want = sj.broken_targets_view(sj.merge_latest_heads(None, responses), sj.merge_broken_rows(None, responses))
     assert rows_of(got) == rows_of(want)
+
+
+def test_response_windows_append_each_finished_window_once(spark, data_root, tmp_path):
+    responses = read_table(spark, os.path.join(data_root, "odd"), "responses")
+    # The log arrives in fetch order, three consecutive time ranges, so the
+    # 21-day watermark drops nothing.
+    lo, hi = responses.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+    step = (hi - lo) / 3
+    parts = []
+    for i in range(3):
+        start, end = lo + step * i, (lo + step * (i + 1) if i < 2 else hi)
+        part = responses.filter((F.col("fetched_at") >= start) & ((F.col("fetched_at") < end) | F.lit(i == 2)))
+        path = str(tmp_path / "parts" / f"part-{i}")
+        part.coalesce(1).write.parquet(path)
+        parts.append(path)
+    source, state = str(tmp_path / "source"), str(tmp_path / "state")
+    _stage(parts, source)
+    windows = sj.run_response_windows(spark, source, state, max_files=1)
+    want = sj.response_windows(responses).groupBy("site", "window_start", "status_class").agg(
+        F.sum("responses").alias("responses"), F.sum("bytes").alias("bytes")
+    )
+    assert rows_of(windows) == rows_of(want.select(*windows.columns))
+    finished = spark.read.parquet(str(tmp_path / "state" / "finished"))
+    keys = finished.select("site", "window_start", "status_class")
+    assert keys.count() == keys.distinct().count() > 0
+    assert finished.select("site", "window_start", "status_class", "responses", "bytes").subtract(windows).count() == 0

@@ -87,3 +87,51 @@ def test_number_rows_equals_row_number(spark, rows):
     got = rows_of(number_rows(df, ["g"], ["k"], "n"), "g", "k", "n")
     want = rows_of(df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("k"))), "g", "k", "n")
     assert got == want
+
+
+def test_media_download_plan_names_files_by_type(spark, table):
+    from sitelens.operators import offline as of
+
+    inventory = spark.createDataFrame(
+        [
+            ("s", "http://s/media/photo", "image/jpeg", 1),
+            ("s", "http://s/media/pic.", "image/png", 1),
+            ("s", "http://s/media/a.gif?v=2", "image/gif", 1),
+            ("s", "http://s/media/saved", "image/png", 1),
+            ("s", "http://s/other/x", "image/png", 1),
+            ("s", "http://s/media/clip", "video/mp4", 1),
+        ],
+        "site string, url string, content_type string, content_length long",
+    )
+    saved = table("saved_files", [("media/saved.png", 3, at(0))])
+    got = rows_of(of.media_download_plan(inventory, saved), "url", "path")
+    assert got == {
+        ("http://s/media/photo", "media/photo.jpg"),
+        ("http://s/media/pic.", "media/pic.png"),
+        ("http://s/media/a.gif?v=2", "media/a.gif?v=2"),
+    }
+
+
+def test_catalog_enrichment_only_from_ok_head_answers(spark, table):
+    from sitelens.operators.responses import latest_responses
+
+    modules = spark.createDataFrame(
+        [("s", "a-c", "http://s/a.zip"), ("s", "b-c", "http://s/b.zip"), ("s", "c-c", "http://s/c.zip")],
+        "site string, perma_ref string, zip_http_url string",
+    )
+
+    def head(url, status, length, etag, modified):
+        return {"url": url, "site": "s", "method": "HEAD", "status": status, "content_length": length, "etag": etag,
+                "last_modified": modified, "fetched_at": at(1), "recorded_at": at(1)}
+
+    responses = table("responses", [
+        head("http://s/a.zip", 200, 1234, '"e1"', "Mon, 02 Feb 2026 10:00:00 GMT"),
+        head("http://s/b.zip", 404, 10, '"e2"', None),
+        head("http://s/c.zip", 200, None, None, None),
+    ])
+    got = rows_of(ct.catalog_enrichment(modules, latest_responses(responses)), "perma_ref", "zip_size", "zip_last_modified", "zip_etag")
+    assert got == {
+        ("a-c", "1234", "Mon, 02 Feb 2026 10:00:00 GMT", '"e1"'),
+        ("b-c", "", "", ""),
+        ("c-c", "", "", ""),
+    }

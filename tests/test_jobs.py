@@ -37,3 +37,22 @@ def test_archive_expansion_writes_member_files(spark, data_root, tmp_path):
     assert written
     for r in written:
         assert os.path.getsize(tmp_path / "site" / r.path) == r.n_bytes
+
+
+def test_crawl_graph_build_writes_the_five_relations(spark, data_root, tmp_path):
+    from sitelens.plans.crawl_graph import CrawlGraph
+    from sitelens.sources.snapshot import import_crawl_snapshot
+
+    tables = os.path.join(data_root, "sf0.001")
+    inventory = runs.build_crawl_graph(spark, tables, str(tmp_path / "build"))
+    g = CrawlGraph.reopen(spark, tables, str(tmp_path / "build" / "_shared"))
+    assert rows_of(inventory) == rows_of(g.inventory)
+    for name, rel in [("adjacency", g.adjacency), ("errors", g.broken), ("ignored", g.ignored)]:
+        assert rows_of(spark.read.parquet(str(tmp_path / "build" / name))) == rows_of(rel.select(*rel.columns))
+    redirects = spark.read.parquet(str(tmp_path / "build" / "redirects"))
+    assert redirects.filter("hops = 0").count() == 0 and redirects.count() > 0
+    manifest = runs.crawl_snapshot_export(spark, tables, str(tmp_path / "snap"))
+    assert manifest.filter(F.col("error").isNotNull()).count() == 0
+    back = import_crawl_snapshot(spark, str(tmp_path / "snap" / "json"))
+    assert rows_of(back["urls"]) == rows_of(inventory)
+    assert rows_of(back["errors"]) == rows_of(g.broken)

@@ -138,3 +138,16 @@ def test_large_rule_tables_join_instead_of_compiling(spark, table):
     assert ("b.test", "http://a.test/skip/x", False) in compiled
     plan = joined_flags._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_redirect_chains_list_every_hop_and_revisits(graph):
+    from sitelens.operators import responses as rs
+
+    chains = rs.redirect_chains(graph.resolved)
+    loop = sorted(rows_of(chains.filter(chains.url == A + "/loop1"), "hop", "from_url", "location", "to_url", "status", "revisit"))
+    assert [h for h, *_ in loop] == [1, 2, 3, 4, 5]
+    assert loop[0] == (1, A + "/loop1", "/loop2", A + "/loop2", 301, False)
+    assert loop[1] == (2, A + "/loop2", "loop1", A + "/loop1", 301, True)
+    r1 = sorted(rows_of(chains.filter(chains.url == A + "/r1"), "hop", "to_url", "revisit"))
+    assert r1 == [(1, A + "/r2", False), (2, A + "/p2", False)]
+    assert chains.filter(chains.url == A + "/missing").count() == 0

@@ -181,6 +181,11 @@ def crawl_depth_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cr.crawl_depth_histogram(g.reached, g.inventory)
 
 
+def crawl_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    return cr.crawl_frontier(g.inventory, g.captures, g.reached)
+
+
 def mirror_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = _graph(spark, tables_dir)
     return cr.mirror_set(g.reached, g.scoped, g.inventory, ["/es"], 10)

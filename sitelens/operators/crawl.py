@@ -119,6 +119,24 @@ def reachable_pages(
     return numbered.select("site", "url", F.col("depth").cast("int"), "parent_url", "ord")
 
 
+def crawl_frontier(inventory: DataFrame, captures: DataFrame, reached: DataFrame) -> DataFrame:
+    """The next crawl's work list: in-scope HTML URLs never captured.
+
+    One row per inventory URL typed 'text/html' with no captures row of the
+    same (site, url), neither under its own URL nor under its final URL:
+    ``refs`` = its reference count, ``real_url`` = where it resolves, ``depth``
+    = its breadth-first depth from the seed (NULL when unreachable).
+    """
+    seen = captures.select("site", "url").distinct()
+    html = inventory.filter(F.col("content_type") == HTML).select("site", "url", "real_url", F.col("count").alias("refs"))
+    missing = html.join(seen, ["site", "url"], "left_anti").join(
+        seen.withColumnRenamed("url", "real_url"), ["site", "real_url"], "left_anti"
+    )
+    return missing.join(reached.select("site", "url", "depth"), ["site", "url"], "left").select(
+        "site", "url", "real_url", F.col("refs").cast("bigint"), F.col("depth").cast("int")
+    )
+
+
 def crawl_depth_histogram(reached: DataFrame, inventory: DataFrame) -> DataFrame:
     """Reached URLs per (site, depth), and how many are HTML (seeds count)."""
     types = inventory.select("site", "url", "content_type")

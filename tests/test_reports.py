@@ -287,3 +287,18 @@ def test_redirect_alias_groups(graph, duck):
         SELECT site, real_url, max(content_type) AS content_type, max(content_length) AS content_length,
                count(*) AS aliases, sum(count) AS refs
         FROM inventory GROUP BY site, real_url HAVING count(*) >= 2""")
+
+
+def test_crawl_frontier(graph, duck, spark):
+    from pyspark.sql import functions as F
+
+    duck.register("reached_depths", graph.reached.select("site", "url", "depth").toPandas())
+    duck.register("captured", graph.captures.select("site", "url").distinct().toPandas())
+    got = cr.crawl_frontier(graph.inventory, graph.captures, graph.reached)
+    check(got, duck, """
+        SELECT i.site, i.url, i.real_url, i.count AS refs, r.depth::INT AS depth
+        FROM inventory i LEFT JOIN reached_depths r USING (site, url)
+        WHERE i.content_type = 'text/html'
+          AND NOT EXISTS (SELECT 1 FROM captured c WHERE c.site = i.site AND c.url = i.url)
+          AND NOT EXISTS (SELECT 1 FROM captured c WHERE c.site = i.site AND c.url = i.real_url)""")
+    assert got.filter(F.col("depth").isNotNull()).count() > 0

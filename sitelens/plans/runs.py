@@ -185,18 +185,18 @@ def current_responses_table(spark: SparkSession, tables_dir: str, out: str) -> D
 def ingest_captures(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Validate raw captures (read with their explicit schema): valid rows go
     whole to the clean table ``out/clean``, invalid rows with their reason to
-    ``out/quarantine``.  Returns the verdict per capture."""
+    ``out/quarantine``.  Returns the check of each capture."""
     t = Tables(spark, tables_dir)
-    verdicts = _write(va.validate_captures(t.captures, t.crawl_hosts), out, "verdicts")
-    rows = t.captures.join(verdicts.select("capture_id", "valid", "reason"), "capture_id")
+    checked = _write(va.validate_captures(t.captures, t.crawl_hosts), out, "checked")
+    rows = t.captures.join(checked.select("capture_id", "valid", "reason"), "capture_id")
     _write(rows.filter("valid").drop("valid", "reason"), out, "clean")
     _write(rows.filter(~F.col("valid")).drop("valid"), out, "quarantine")
-    return verdicts
+    return checked
 
 
 def ingest_catalog_records(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Validate raw catalog records: valid ones to ``out/clean``, invalid ones
-    with their reason to ``out/quarantine``.  Returns the verdicts."""
+    with their reason to ``out/quarantine``.  Returns the checks."""
     checked = _write(ct.validate_catalog_records(Tables(spark, tables_dir).catalog_entries), out, "checked")
     _write(checked.filter("valid").drop("valid", "reason"), out, "clean")
     _write(checked.filter(~F.col("valid")).drop("valid"), out, "quarantine")

@@ -12,12 +12,12 @@ from sitelens.plans import runs
 
 def test_capture_ingest_writes_clean_and_quarantine(spark, data_root, tmp_path):
     tables = os.path.join(data_root, "odd")
-    verdicts = runs.ingest_captures(spark, tables, str(tmp_path))
+    checked = runs.ingest_captures(spark, tables, str(tmp_path))
     clean = spark.read.parquet(str(tmp_path / "clean"))
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     captures = spark.read.parquet(os.path.join(tables, "captures.parquet"))
     assert clean.count() + quarantine.count() == captures.count()
-    assert clean.count() == verdicts.filter("valid").count()
+    assert clean.count() == checked.filter("valid").count()
     assert quarantine.filter(F.col("reason").isNull()).count() == 0
     assert set(clean.columns) == set(captures.columns)
 

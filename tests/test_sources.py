@@ -95,3 +95,13 @@ def test_catalog_json_round_trip(spark, tmp_path):
     export_catalog_json(articles, "article", str(tmp_path), "articles.json").collect()
     assert rows_of(import_catalog_json(spark, str(tmp_path / "articles.json"), "article")) == rows_of(articles)
     assert os.path.exists(tmp_path / "articles.json")
+
+
+def test_catalog_table_is_replaced_whole(spark):
+    from sitelens.sources.catalog_json import replace_catalog_table
+
+    first = spark.createDataFrame([("a", "A"), ("b", "B")], "perma_ref string, title string")
+    second = spark.createDataFrame([("c", "C")], "perma_ref string, title string")
+    replace_catalog_table(first, "module_catalog_test")
+    replace_catalog_table(second, "module_catalog_test")
+    assert rows_of(spark.table("module_catalog_test")) == {("c", "C")}

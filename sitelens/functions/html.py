@@ -50,6 +50,11 @@ LI_SCOPE_STOP = frozenset(
 HEAD_TAGS = frozenset("base basefont bgsound link meta noscript script style template title".split())
 
 
+# Elements whose content HTML5 reads as text, not markup (besides script and
+# style, which the standard library already treats so).
+TEXT_CONTENT_TAGS = frozenset("iframe noembed noframes textarea title xmp".split())
+
+
 def _first_attrs(attrs: list[tuple[str, str | None]]) -> dict[str, str]:
     """Attribute map keeping the first of repeated names; a bare attribute is ''."""
     out: dict[str, str] = {}
@@ -65,7 +70,7 @@ class _LinkScanner(HTMLParser):
         self.hrefs: list[tuple[str, str]] = []
         self.srcs: list[tuple[str, str]] = []
 
-    def handle_starttag(self, tag, attrs):
+    def _element(self, tag, attrs):
         if tag in HREF_TAGS or tag in SRC_TAGS:
             amap = _first_attrs(attrs)
             if tag in HREF_TAGS and "href" in amap:
@@ -73,7 +78,13 @@ class _LinkScanner(HTMLParser):
             if tag in SRC_TAGS and "src" in amap:
                 self.srcs.append((tag, amap["src"]))
 
-    handle_startendtag = handle_starttag
+    def handle_starttag(self, tag, attrs):
+        self._element(tag, attrs)
+        if tag in TEXT_CONTENT_TAGS:
+            self.set_cdata_mode(tag)
+
+    def handle_startendtag(self, tag, attrs):
+        self._element(tag, attrs)
 
 
 def extract_links(page_url: str, html: str) -> list[tuple[int, str, str, str, str | None]]:

@@ -98,3 +98,12 @@ def test_url_parts(spark, url, auth, path, section):
 )
 def test_size_label(spark, n, label):
     assert spark.range(1).select(size_label(F.lit(n).cast("bigint"))).first()[0] == label
+
+
+def test_links_inside_text_content_elements_are_text():
+    html = (
+        '<textarea><a href="/no1"></a></textarea><iframe src="/frame"><a href="/no2">x</a></iframe>'
+        '<title>t <a href="/no3"></title><a href="/yes">y</a>'
+    )
+    got = extract_links("http://h.test/", html)
+    assert [(t, r) for _, t, _, r, _ in got] == [("a", "/yes"), ("iframe", "/frame")]

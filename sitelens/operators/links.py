@@ -10,6 +10,7 @@ further shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -176,19 +177,34 @@ def in_scope_flag(edges: DataFrame, crawl_hosts: DataFrame) -> DataFrame:
     return joined.drop("_hsite", "_netloc", "_auth").fillna({"_in_scope": False})
 
 
-def classify_scope(edges: DataFrame, crawl_hosts: DataFrame, ignore_rules: DataFrame) -> DataFrame:
-    """Edges with ``_keep``: in scope and matched by no ignore rule."""
+# An ignore rule given as code: a function of the target URL and site Columns
+# returning a boolean Column (true rejects), for rules a pattern cannot state.
+IgnorePredicate = Callable[[Column, Column], Column]
+
+
+def classify_scope(
+    edges: DataFrame, crawl_hosts: DataFrame, ignore_rules: DataFrame, predicate: IgnorePredicate | None = None
+) -> DataFrame:
+    """Edges with ``_keep``: in scope and matched by no ignore rule (nor by
+    ``predicate``, when given)."""
     flagged = ignored_flag(in_scope_flag(edges, crawl_hosts), ignore_rules)
+    if predicate is not None:
+        hit = F.coalesce(predicate(F.col("url"), F.col("site")), F.lit(False))
+        flagged = flagged.withColumn("_ignored", F.col("_ignored") | hit)
     return flagged.withColumn("_keep", F.col("_in_scope") & ~F.col("_ignored")).drop("_in_scope", "_ignored")
 
 
-def scoped_edges(edges: DataFrame, crawl_hosts: DataFrame, ignore_rules: DataFrame) -> DataFrame:
+def scoped_edges(
+    edges: DataFrame, crawl_hosts: DataFrame, ignore_rules: DataFrame, predicate: IgnorePredicate | None = None
+) -> DataFrame:
     """Edges whose target lies on an allowed host and matches no ignore rule."""
-    return classify_scope(edges, crawl_hosts, ignore_rules).filter("_keep").drop("_keep")
+    return classify_scope(edges, crawl_hosts, ignore_rules, predicate).filter("_keep").drop("_keep")
 
 
-def rejected_edges(edges: DataFrame, crawl_hosts: DataFrame, ignore_rules: DataFrame) -> DataFrame:
-    return classify_scope(edges, crawl_hosts, ignore_rules).filter(~F.col("_keep")).drop("_keep")
+def rejected_edges(
+    edges: DataFrame, crawl_hosts: DataFrame, ignore_rules: DataFrame, predicate: IgnorePredicate | None = None
+) -> DataFrame:
+    return classify_scope(edges, crawl_hosts, ignore_rules, predicate).filter(~F.col("_keep")).drop("_keep")
 
 
 def last_referrer(edges: DataFrame) -> DataFrame:
@@ -199,9 +215,11 @@ def last_referrer(edges: DataFrame) -> DataFrame:
     )
 
 
-def ignored_links(edges: DataFrame, crawl_hosts: DataFrame, ignore_rules: DataFrame) -> DataFrame:
+def ignored_links(
+    edges: DataFrame, crawl_hosts: DataFrame, ignore_rules: DataFrame, predicate: IgnorePredicate | None = None
+) -> DataFrame:
     """Each rejected target once per site with its last referrer."""
-    return last_referrer(rejected_edges(edges, crawl_hosts, ignore_rules))
+    return last_referrer(rejected_edges(edges, crawl_hosts, ignore_rules, predicate))
 
 
 def external_link_hosts(edges: DataFrame, crawl_hosts: DataFrame) -> DataFrame:

@@ -151,3 +151,19 @@ def test_redirect_chains_list_every_hop_and_revisits(graph):
     r1 = sorted(rows_of(chains.filter(chains.url == A + "/r1"), "hop", "to_url", "revisit"))
     assert r1 == [(1, A + "/r2", False), (2, A + "/p2", False)]
     assert chains.filter(chains.url == A + "/missing").count() == 0
+
+
+def test_ignore_rules_given_as_code(graph):
+    from pyspark.sql import functions as F
+
+    from sitelens.operators import links as lk
+
+    def no_typed_pages(url, site):
+        return url.endswith("203") & (site == F.lit(case.SITE))
+
+    kept = lk.scoped_edges(graph.edges, graph.crawl_hosts, graph.ignore_rules, no_typed_pages)
+    assert rows_of(kept.filter(kept.page_url == A + "/"), "url") == {
+        (u,) for u in case.SCOPED_FROM_HOME if not u.endswith("203")
+    }
+    rejected = rows_of(lk.ignored_links(graph.edges, graph.crawl_hosts, graph.ignore_rules, no_typed_pages), "url")
+    assert (A + "/typed203",) in rejected

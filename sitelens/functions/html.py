@@ -183,6 +183,16 @@ def extract_text(html: str) -> tuple[str, str]:
     return title, text
 
 
+def extract_text_in(html: str, tag: str, cls: str | None = None) -> tuple[str, str]:
+    """``(title, text)`` with the text of the first ``tag`` element (of class
+    ``cls``) instead of the whole body, normalised as in ``extract_text``;
+    ``''`` when the page has no such element."""
+    title, _ = extract_text(html)
+    node = parse_tree(html).find(tag, cls)
+    text = "" if node is None else node.text().replace("\r", "").replace("\n", " ").strip()
+    return title, text
+
+
 class Node:
     """Element of the light document tree; children are Nodes or strings."""
 
@@ -220,10 +230,10 @@ class Node:
         stack: list = [self]
         while stack:
             node = stack.pop()
+            if isinstance(node, Comment):
+                continue
             if isinstance(node, str):
                 parts.append(node)
-            elif isinstance(node, Comment):
-                continue
             else:
                 stack.extend(reversed(node.children))
         return "".join(parts)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitelens.functions.html import extract_links, extract_text
+from sitelens.functions.html import extract_links, extract_text, extract_text_in
 from sitelens.functions.urls import authority, canonical_url, has_http_scheme
 from sitelens.operators.pages import parsed_pages_with
 
@@ -74,9 +74,19 @@ def explode_links(lists: DataFrame) -> DataFrame:
     ).select("site", "page_url", "capture_id", "pos", "tag", "attr", "raw", "abs_url")
 
 
-def page_text(captures: DataFrame) -> DataFrame:
-    """Title and plain text of each parsed page."""
-    return parsed_pages_with(captures, _text_payload, TEXT_TYPE).select(
+def page_text(captures: DataFrame, selector: tuple[str, str | None] | None = None) -> DataFrame:
+    """Title and plain text of each parsed page: the body's text, or with
+    ``selector = (tag, class)`` the text of the first such element."""
+    if selector is None:
+        payload = _text_payload
+    else:
+        tag, cls = selector
+
+        def payload(url: str, html: str):
+            title, text = extract_text_in(html, tag, cls)
+            return {"title": title, "text": text}
+
+    return parsed_pages_with(captures, payload, TEXT_TYPE).select(
         "site", F.col("url").alias("page_url"), F.col("payload.title").alias("title"), F.col("payload.text").alias("text")
     )
 

@@ -107,3 +107,23 @@ def test_links_inside_text_content_elements_are_text():
     )
     got = extract_links("http://h.test/", html)
     assert [(t, r) for _, t, _, r, _ in got] == [("a", "/yes"), ("iframe", "/frame")]
+
+
+def test_text_of_a_selected_element_skips_comments():
+    from sitelens.functions.html import extract_text_in
+
+    html = "<title>T</title><div class='nav'>menu</div><div class='main'>Body <!-- hidden -->\r\ntext</div>"
+    assert extract_text_in(html, "div", "main") == ("T", "Body  text")
+    assert extract_text_in(html, "article") == ("T", "")
+
+
+def test_page_text_with_a_selector(spark):
+    from conftest import at
+    from sitelens.operators.links import page_text
+    from sitelens.sources.tables import CAPTURES
+
+    captures = spark.createDataFrame(
+        [(1, "s", "http://s/", at(0), 200, "<title>x</title><body><p>all</p><main>only this</main></body>")], CAPTURES
+    )
+    assert page_text(captures).first().text == "allonly this"
+    assert page_text(captures, ("main", None)).first().text == "only this"

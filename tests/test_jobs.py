@@ -56,3 +56,13 @@ def test_crawl_graph_build_writes_the_five_relations(spark, data_root, tmp_path)
     back = import_crawl_snapshot(spark, str(tmp_path / "snap" / "json"))
     assert rows_of(back["urls"]) == rows_of(inventory)
     assert rows_of(back["errors"]) == rows_of(g.broken)
+
+
+def test_command_line_writes_a_report(spark, data_root, tmp_path, capsys):
+    from sitelens.__main__ import main, reports
+
+    assert "content_type_rollup" in reports() and "crawl_frontier" in reports()
+    assert main(["--list"]) == 0 and "url_inventory" in capsys.readouterr().out
+    out = str(tmp_path / "rollup")
+    assert main(["content_type_rollup", os.path.join(data_root, "sf0.001"), out]) == 0
+    assert spark.read.parquet(out).count() > 0

@@ -26,7 +26,7 @@ from sitelens.sources.tables import Tables
 
 
 # Relations written once per graph when it persists.
-SHARED = ["link_lists", "edges", "scoped", "current", "heads", "resolved", "inventory", "adjacency"]
+SHARED = ["link_lists", "edges", "scoped", "heads", "resolved", "inventory", "adjacency"]
 
 
 class CrawlGraph:
@@ -118,7 +118,7 @@ class CrawlGraph:
     # Responses -------------------------------------------------------
     @property
     def current(self) -> DataFrame:
-        return self._get("current", lambda: rs.latest_responses(self.responses), shared=True)
+        return self._get("current", lambda: rs.latest_responses(self.responses))
 
     @property
     def heads(self) -> DataFrame:

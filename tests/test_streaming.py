@@ -90,3 +90,15 @@ def test_response_windows_append_each_finished_window_once(spark, data_root, tmp
     keys = finished.select("site", "window_start", "status_class")
     assert keys.count() == keys.distinct().count() > 0
     assert finished.select("site", "window_start", "status_class", "responses", "bytes").subtract(windows).count() == 0
+
+
+def test_capture_progress_equals_batch_after_restart(spark, data_root, tmp_path):
+    captures = read_table(spark, os.path.join(data_root, "odd"), "captures")
+    parts = _split(captures, str(tmp_path / "parts"), "capture_id", 3)
+    source, state = str(tmp_path / "source"), str(tmp_path / "state")
+    _stage(parts[:1], source)
+    sj.run_capture_progress(spark, source, state, max_files=1).count()
+    _stage(parts[1:], source)
+    got = sj.run_capture_progress(spark, source, state, max_files=1)
+    want = sj.daily_progress_view(sj.merge_daily(None, captures), sj.merge_first_seen(None, captures))
+    assert rows_of(got) == rows_of(want.select(*got.columns))

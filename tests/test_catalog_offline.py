@@ -135,3 +135,38 @@ def test_catalog_enrichment_only_from_ok_head_answers(spark, table):
         ("b-c", "", "", ""),
         ("c-c", "", "", ""),
     }
+
+
+def test_top_path_sections_count_trie_leaves(spark):
+    from sitelens.operators import analytics as an
+
+    urls = ["http://s/a", "http://s/a/", "http://s/a/b", "http://s/a/b?x=1", "https://s/c/d", "http://s/"]
+    inventory = spark.createDataFrame([("s", u, "text/html", 1, u, 1) for u in urls],
+                                      "site string, url string, content_type string, content_length long, real_url string, count long")
+    got = rows_of(an.top_path_sections(inventory, 10), "section", "leaves", "rank")
+    assert got == {("a", 2, 1), ("", 1, 2), ("c", 1, 3)}
+
+
+def test_case_variants_ignore_lowercase_urls(spark):
+    from sitelens.operators import analytics as an
+
+    rows = [("http://s/ab", 5), ("http://s/Ab", 5), ("http://s/AB", 5), ("http://s/Cd", 7), ("http://s/cd", 8)]
+    inventory = spark.createDataFrame([("s", u, "text/html", n, u, 1) for u, n in rows],
+                                      "site string, url string, content_type string, content_length long, real_url string, count long")
+    got = rows_of(an.case_variant_audit(inventory), "url", "url_lc", "variants", "length_differs")
+    assert got == {
+        ("http://s/Ab", "http://s/ab", 2, False),
+        ("http://s/AB", "http://s/ab", 2, False),
+        ("http://s/Cd", "http://s/cd", 1, True),
+    }
+
+
+def test_assembly_rewrites_first_match_per_line_when_asked(spark):
+    from sitelens.operators import offline as of
+
+    layered = spark.createDataFrame([("m/page.html", b"x.test x.test\nx.test", 1)], "path string, content binary, layer int")
+    rules = [(r"\.html$", r"x\.test", "local")]
+    every = bytes(rows_of(of.assemble_offline_site(layered, rewrites=rules), "content").pop()[0])
+    first = bytes(rows_of(of.assemble_offline_site(layered, rewrites=rules, first_per_line=True), "content").pop()[0])
+    assert every == b"local local\nlocal"
+    assert first == b"local x.test\nlocal"

@@ -167,3 +167,23 @@ def test_ignore_rules_given_as_code(graph):
     }
     rejected = rows_of(lk.ignored_links(graph.edges, graph.crawl_hosts, graph.ignore_rules, no_typed_pages), "url")
     assert (A + "/typed203",) in rejected
+
+
+def test_last_referrer_is_the_newest_parsed_page(spark):
+    from sitelens.operators.links import last_referrer
+
+    edges = spark.createDataFrame(
+        [("s", "http://s/a", "http://s/x", 3), ("s", "http://s/b", "http://s/x", 9), ("s", "http://s/c", "http://s/x", 9),
+         ("s", "http://s/a", "http://s/y", 3)],
+        "site string, page_url string, url string, capture_id long",
+    )
+    assert rows_of(last_referrer(edges), "url", "referrer") == {("http://s/x", "http://s/c"), ("http://s/y", "http://s/a")}
+
+
+def test_reachable_pages_max_depth(graph):
+    from sitelens.operators import crawl as cr
+
+    seed_only = cr.reachable_pages(graph.pages, graph.inventory, graph.adjacency, max_depth=0)
+    assert rows_of(seed_only, "url", "depth", "ord") == {(A + "/", 0, 1)}
+    one = cr.reachable_pages(graph.pages, graph.inventory, graph.adjacency, max_depth=1)
+    assert one.count() == 1 + len(case.SCOPED_FROM_HOME)

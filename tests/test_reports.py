@@ -16,9 +16,9 @@ from sitelens.operators import links as lk
 from sitelens.plans.crawl_graph import CrawlGraph
 
 
-@pytest.fixture(scope="module")
-def graph(spark, data_root, tmp_path_factory):
-    g = CrawlGraph.from_dir(spark, os.path.join(data_root, "sf0.01"), persist=False)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def graph(request, spark, data_root, tmp_path_factory):
+    g = CrawlGraph.from_dir(spark, os.path.join(data_root, request.param), persist=False)
     return g.persist_to(str(tmp_path_factory.mktemp("reports")))
 
 

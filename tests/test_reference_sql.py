@@ -2,7 +2,7 @@
 
 Each ``.sql`` file of the package states what the query of the same name
 returns; DuckDB runs it over the input tables registered as views.  Both
-results are compared as multisets, over the smallest scale and over the table
+results are compared as multisets, over the two smaller scales and over the table
 copy with nulls, repeated rows and repeated keys.
 """
 
@@ -41,7 +41,7 @@ def test_every_statement_has_a_job():
     assert set(statements()) == set(JOBS)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name, job", CASES, ids=[f"{n}-{j.__name__}" for n, j in CASES])
 def test_matches_reference_sql(spark, data_root, folder, name, job):
     tables = os.path.join(data_root, folder)

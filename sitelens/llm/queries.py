@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm import bpe, fingerprints, licenses, quality_model, quality_rules, url_filter
+from sitelens.llm import bpe, fingerprints, licenses, packing, quality_model, quality_rules, url_filter
 from sitelens.llm.frames import table
 
 URL_RULES = [
@@ -91,3 +91,8 @@ def text_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compared.select(
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next"
     )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack the tokens of all texts into sequences of 2048."""
+    return packing.pack(packing.token_pieces(table(spark, tables_dir, "documents"), tokenizer_spec()))

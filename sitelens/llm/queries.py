@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm import bpe, fingerprints, licenses, packing, quality_model, quality_rules, url_filter
+from sitelens.llm import bpe, fingerprints, licenses, near_dups, packing, quality_model, quality_rules, url_filter
 from sitelens.llm.frames import table
 
 URL_RULES = [
@@ -96,3 +96,9 @@ def text_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack the tokens of all texts into sequences of 2048."""
     return packing.pack(packing.token_pieces(table(spark, tables_dir, "documents"), tokenizer_spec()))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group near copies by two-word shingles and keep the first of each group."""
+    found = near_dups.near_duplicates(table(spark, tables_dir, "documents"), words=2, threshold=0.8)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

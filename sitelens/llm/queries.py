@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm import bpe, fingerprints, licenses, near_dups, packing, quality_model, quality_rules, url_filter
+from sitelens.llm import bpe, fingerprints, licenses, near_dups, packing, quality_model, quality_rules, repeats, url_filter
 from sitelens.llm.frames import table
 
 URL_RULES = [
@@ -102,3 +102,9 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group near copies by two-word shingles and keep the first of each group."""
     found = near_dups.near_duplicates(table(spark, tables_dir, "documents"), words=2, threshold=0.8)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut passages of 50 bytes and more that an earlier document has."""
+    cut = repeats.remove_repeats(table(spark, tables_dir, "documents"), length=50)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -12,10 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.llm.frames import slices, text_buffer
+from sitelens.llm.frames import text_buffer
 
 BINS = 64
 #: Classes of bytes: small letters, capitals, digits, white space, marks of
@@ -36,7 +36,6 @@ STATISTICS = [
 def statistics(column: pa.Array) -> np.ndarray:
     """One row of ``STATISTICS`` per text; an empty or null text has zeros."""
     data, at = text_buffer(column)
-    kinds = BYTE_CLASS[data]
     out = np.zeros((len(column), len(STATISTICS)))
     for i, (begin, end) in enumerate(zip(at[:-1], at[1:], strict=True)):
         if begin == end:
@@ -44,7 +43,7 @@ def statistics(column: pa.Array) -> np.ndarray:
         raw = data[begin:end].tobytes()
         words, lines = raw.split(), raw.split(b"\n")
         n = max(1, len(words))
-        out[i, :7] = np.bincount(kinds[begin:end], minlength=7) / (end - begin)
+        out[i, :7] = np.bincount(BYTE_CLASS[data[begin:end]], minlength=7) / (end - begin)
         out[i, 7:] = (
             np.log1p(len(words)),
             (end - begin) / n,
@@ -131,18 +130,21 @@ def train_quality_model(
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, 1):
-            yield pa.record_batch([part.column(0), pa.array(list(statistics(part.column(1))), pa.list_(pa.float64()))], names=["y", "x"])
+        yield pa.record_batch([batch.column(0), pa.array(list(statistics(batch.column(1))), pa.list_(pa.float64()))], names=["y", "x"])
+
+
+def quality_score(text: Column, model: Forest) -> Column:
+    """The probability that a whole text is of good quality; null and empty texts
+    are scored by their (zero) statistics."""
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(statistics(texts)), pa.float64())
+
+    return score(text)
 
 
 def score_quality(docs: DataFrame, model: Forest, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``score``, the probability that a whole text is of good
-    quality.  Null and empty texts are scored by their (zero) statistics; null and
-    repeated ids keep their rows."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, 1):
-                yield pa.record_batch([part.column(0), pa.array(model.score(statistics(part.column(1))))], names=["id", "score"])
-
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return source.mapInArrow(run, f"id {source.schema['id'].dataType.simpleString()}, score double").withColumnRenamed("id", id_col)
+    """``id_col`` and ``score`` of every document; null and repeated ids keep
+    their rows."""
+    return docs.select(id_col, quality_score(F.col(text_col), model).alias("score"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm import bpe, fingerprints, licenses, near_dups, packing, quality_model, quality_rules, repeats, url_filter
+from sitelens.llm import bpe, chat, fingerprints, licenses, near_dups, packing, quality_model, quality_rules, repeats, url_filter
 from sitelens.llm.frames import table
 
 URL_RULES = [
@@ -108,3 +108,8 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cut passages of 50 bytes and more that an earlier document has."""
     cut = repeats.remove_repeats(table(spark, tables_dir, "documents"), length=50)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def speaker_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Render every conversation once for each participant as the assistant."""
+    return chat.rotate_perspectives(table(spark, tables_dir, "conversations"))

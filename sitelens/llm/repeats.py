@@ -233,17 +233,18 @@ def earlier_windows(suffixes: np.ndarray, shared: np.ndarray, ids: np.ndarray, l
     return found
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50, carry: tuple[str, ...] = ()) -> DataFrame:
     """Cut repeated passages out of whole texts.
 
     Returns ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed
-    bytes) and ``kept``, the remaining bytes, which may break a character.
+    bytes), ``kept``, the remaining bytes, which may break a character, and the
+    columns named in ``carry``.
     Strings never reach across documents and are judged on the input.  Documents
     with equal ids don't count as earlier than each other; those with a null id
     count as later than all others.  Null texts are empty.  ``length`` is from 32
     to 200.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"), *[F.col(c).alias(f"carried_{c}") for c in carry])
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = int(size // BLOCK_BYTES) + 1
     reach = length - ANCHOR
@@ -373,7 +374,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             runs = int(np.count_nonzero(own[1:] & ~own[:-1]) + own[0]) if removed else 0
             kept = block.data[a:b][~own] if removed else block.data[a:b]
             out.append((None if i == NO_ID else i, b - a, removed, runs, kept.tobytes()))
-        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*out, strict=True), kept_schema, strict=True)], schema=kept_schema) if out else kept_schema.empty_table()
+        columns = list(zip(*out, strict=True)) or [()] * len(kept_schema)
+        result = pa.table([pa.array(c, f.type) for c, f in zip(columns, kept_schema, strict=True)], schema=kept_schema)
+        for name in carry:
+            result = result.append_column(f"carried_{name}", rows.column(f"carried_{name}").take(pa.array(block.order, pa.int64())))
+        return result
 
     run_schema = pa.schema([("share", pa.int64()), ("block", pa.int32()), ("size", pa.int64()), ("data", pa.binary())])
     span_schema = pa.schema([("block", pa.int32()), ("size", pa.int64()), ("spans", pa.binary())])
@@ -382,6 +387,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     answers = blocks.groupBy("block").applyInArrow(report, runs).groupBy("share").applyInArrow(answer, runs)
     sent = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(send, runs)
     spans = sent.groupBy("share").applyInArrow(merge, "block int, size long, spans binary")
-    kept = blocks.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return kept.withColumnRenamed("id", id_col)
+    carried = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in texts.schema[2:])
+    kept = blocks.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(
+        cut, f"id long, n_bytes long, n_removed long, n_spans long, kept binary{carried}"
+    )
+    return kept.withColumnsRenamed({"id": id_col} | {f"carried_{c}": c for c in carry})
 

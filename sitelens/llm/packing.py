@@ -106,12 +106,11 @@ def pack(pieces: DataFrame, room: int = SEQUENCE, length_col: str = "length") ->
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             from pyspark import TaskContext
 
-            held = pa.Table.from_batches(list(batches)) if level else None
             base = (level << 56) + (TaskContext.get().partitionId() << 32)
-            groups = [held] if level else (pa.Table.from_batches([b]) for b in batches)
-            for table in groups:
-                if not table.num_rows:
-                    continue
+            batches = (b for b in batches if b.num_rows)
+            groups = ([b] for b in batches) if level == 0 else filter(None, [list(batches)])
+            for group in groups:
+                table = pa.Table.from_batches(group)
                 lengths = table.column("length").to_numpy()
                 bins, offsets = best_fit(lengths, room)
                 filled = np.bincount(bins, lengths).astype(np.int64)

@@ -8,9 +8,11 @@ for chance agreement, estimates the similarity and leaves out hopeless
 candidates.  What remains is confirmed on the full sets, and confirmed links join
 classes into components.
 
-Candidates are found without listing pairs: every member of a band meets the
-band's smallest member.  Where a band still spans several components after that,
-the members outside its largest one meet all the others, in blocks.
+Candidates are found without listing pairs: every class meets the smallest member
+of its largest band, and the smallest of all its bands.  Where bands still span
+several components after that, likely links between these form clusters.  In each
+cluster the members outside its largest component meet all others, in blocks, and
+are compared on their full sets until no link between components is left.
 """
 
 from __future__ import annotations
@@ -32,8 +34,8 @@ BANDS, ROWS = 40, 5
 BITS = 2
 #: Standard errors that an estimate may lie below the threshold.
 DOUBT = 5.0
-#: Members of one band that a task compares at a time.
-BLOCK = 4096
+#: Members of one band or cluster that meet its strays in one block.
+BLOCK = 1024
 _draw = np.random.default_rng(7).integers(0, 2**32, (2, BANDS * ROWS), np.uint64)
 _FACTORS, _SHIFTS = (_draw[0] | np.uint64(1)).astype(np.uint32), _draw[1].astype(np.uint32)
 _FOLD = np.random.default_rng(8).integers(0, 2**63, ROWS, np.uint64) | np.uint64(1)
@@ -119,34 +121,90 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     return both.filter(100 * F.col("shared") >= percent * (F.size("x") + F.size("y") - F.col("shared"))).select("a", "b")
 
 
-def _across(members: DataFrame, lowest: float) -> DataFrame:
-    """Likely pairs (a, b) of different components within each (band, block)."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows():
-            for batch in batches:
-                yield from zip(*(c.to_pylist() for c in batch.columns), strict=True)
-
-        def pairs(group: list) -> Iterator[pa.RecordBatch]:
-            ids, parts = np.array([g[2] for g in group]), np.array([g[3] for g in group])
-            marks = np.frombuffer(b"".join(g[4] for g in group), np.uint8).reshape(len(group), -1)
-            for i in np.flatnonzero([g[5] for g in group]).tolist():
-                likely = ids[(parts != parts[i]) & (estimates(marks[i], marks) >= lowest)]
-                if len(likely):
-                    yield pa.record_batch([pa.array(np.maximum(likely, ids[i])), pa.array(np.minimum(likely, ids[i]))], names=["a", "b"])
-
-        group: list = []
-        for row in rows():
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """Rows that agree in their first two columns and follow each other."""
+    group: list[tuple] = []
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if group and group[0][:2] != row[:2]:
-                yield from pairs(group)
+                yield group
                 group = []
             group.append(row)
-        if group:
-            yield from pairs(group)
+    if group:
+        yield group
+
+
+def _compare_strays(group: list[tuple], lowest: float, linked) -> Iterator[tuple[int, int]]:
+    """Pairs of (.., .., node, component, signature, stray, ..) rows that join
+    the components of a group, each pair the first that joins its two.
+
+    Every stray row meets all others; ``linked(i, js)`` says which of the likely
+    rows ``js`` are linked with row ``i``.
+    """
+    parts = np.array([g[3] for g in group])
+    marks = np.frombuffer(b"".join(g[4] for g in group), np.uint8).reshape(len(group), -1)
+    for i in np.flatnonzero([g[5] for g in group]).tolist():
+        likely = np.flatnonzero((parts != parts[i]) & (estimates(marks[i], marks) >= lowest))
+        for j in likely[linked(i, likely)].tolist() if len(likely) else ():
+            if parts[i] != parts[j]:
+                parts[parts == parts[j]] = parts[i]
+                yield group[i][2], group[j][2]
+
+
+def _pairs(found: Iterator[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
+    a, b = zip(*rows, strict=True) if (rows := list(found)) else ((), ())
+    yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+
+def _in_blocks(rows: DataFrame, key: str) -> DataFrame:
+    """Spread large groups over blocks: each stray row goes to every block of its
+    group, the others to one."""
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    own = F.array(F.pmod(F.xxhash64("node"), blocks).cast("int"))
+    return rows.withColumn("block", F.explode(F.when(F.col("stray"), F.sequence(F.lit(0), blocks - 1)).otherwise(own))).repartition(key, "block")
+
+
+def _open_groups(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``size`` and ``stray`` (outside the largest component) to the rows of
+    groups that hold several components."""
+    parts = rows.groupBy(key, "component").agg(F.count("*").alias("held"))
+    main = parts.groupBy(key).agg(F.max_by("component", F.struct("held", "component")).alias("main"), F.sum("held").alias("size"), F.count("*").alias("parts"))
+    return rows.join(main.filter("parts > 1"), key).withColumn("stray", F.col("component") != F.col("main"))
 
-    ordered = members.select("key", "block", "node", "component", "signature", "stray")
-    ordered = ordered.repartition("key", "block").sortWithinPartitions("key", "block", "node")
-    return ordered.mapInArrow(run, "a long, b long").distinct()
+
+def _likely_links(members: DataFrame, signatures: DataFrame, lowest: float) -> DataFrame:
+    """Pairs (a, b) that connect the components within each band as all likely
+    pairs would."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches):
+            yield from _pairs(_compare_strays(group, lowest, lambda i, js: np.ones(len(js), bool)))
+
+    spread = _in_blocks(_open_groups(members, "key").join(signatures, "node"), "key")
+    columns = ["key", "block", "node", "component", "signature", "stray"]
+    return spread.select(columns).sortWithinPartitions("key", "block", "node").mapInArrow(run, "a long, b long").distinct()
+
+
+def _links_within(nodes: DataFrame, lowest: float, threshold: float) -> DataFrame:
+    """Confirmed links (a, b) that join components within each cluster."""
+    percent = round(100 * threshold)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches):
+            sets = [np.array(g[6], np.int64) for g in group]
+            sets = [s[np.argsort(s)] for s in sets]
+            sizes = np.array([len(s) for s in sets])
+
+            def linked(i: int, js: np.ndarray, sets=sets, sizes=sizes) -> np.ndarray:
+                every = np.concatenate([sets[j] for j in js])
+                place = np.minimum(np.searchsorted(sets[i], every), sizes[i] - 1)
+                shared = np.add.reduceat(sets[i][place] == every, np.cumsum(sizes[js]) - sizes[js], dtype=np.int64)
+                return 100 * shared >= percent * (sizes[i] + sizes[js] - shared)
+
+            yield from _pairs(_compare_strays(group, lowest, linked))
+
+    columns = ["cluster", "block", "node", "component", "signature", "stray", "shingles"]
+    return _in_blocks(_open_groups(nodes, "cluster"), "cluster").select(columns).sortWithinPartitions("cluster", "block", "node").mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -170,7 +228,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     lowest = least_estimate(threshold)
     marks = nodes.select("id", "signature")
-    stars = shared.filter("node > center").select(F.col("node").alias("a"), F.col("center").alias("b")).distinct()
+    centers = shared.filter("node > center").groupBy("node").agg(F.min("center").alias("least"), F.max_by("center", F.struct("size", "center")).alias("main"))
+    stars = centers.select(F.col("node").alias("a"), F.explode(F.array_distinct(F.array("least", "main"))).alias("b"))
     known = shared.select(F.col("node").alias("id")).distinct()
     sets = materialize(_sets(texts.join(known, "id", "left_semi").dropDuplicates(["id"]), words), f"{folder}/sets")
     marked = materialize(marks.join(known, "id", "left_semi"), f"{folder}/signatures")
@@ -179,16 +238,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nearest = likely.groupBy("a").agg(F.max_by("b", F.struct("near", "b")).alias("b"))
     links = materialize(_confirmed(nearest, sets, threshold), f"{folder}/links")
 
-    placed = shared.select("key", "node", "size").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    parts = placed.groupBy("key", "component").agg(F.count("*").alias("held"))
-    main = parts.groupBy("key").agg(F.max_by("component", F.struct("held", "component")).alias("main"), F.count("*").alias("parts")).filter("parts > 1")
-    open_bands = placed.join(main, "key").withColumn("stray", F.col("component") != F.col("main"))
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    spread = open_bands.withColumn(
-        "block", F.explode(F.when(F.col("stray"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("node"), blocks).cast("int"))))
-    )
-    more = _across(spread.join(marked.withColumnRenamed("id", "node"), "node"), lowest)
-    links = links.union(_confirmed(more, sets, threshold))
+    parts = connected_components(links)
+    placed = shared.select("key", "node").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    marked = marked.withColumnRenamed("id", "node")
+    doubtful = materialize(_likely_links(placed, marked, lowest), f"{folder}/doubtful")
+    clusters = connected_components(links.union(doubtful)).withColumnRenamed("component", "cluster")
+    clustered = clusters.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    whole = clustered.join(marked, "node").join(sets.withColumnRenamed("id", "node"), "node")
+    links = links.union(_links_within(whole, lowest, threshold))
 
     groups = classes.join(connected_components(links), "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     rows = sketches.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest"))

@@ -246,7 +246,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"), *[F.col(c).alias(f"carried_{c}") for c in carry])
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = int(size // BLOCK_BYTES) + 1
+    parts = max(int(size // BLOCK_BYTES) + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     reach = length - ANCHOR
     columns = length + reach + 2
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")).repartition(parts, "block")

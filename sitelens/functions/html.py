@@ -11,7 +11,9 @@ every element opened inside them.
 
 from __future__ import annotations
 
-from html import escape
+import re
+from html import escape, unescape
+from html.entities import html5
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -46,6 +48,12 @@ LI_SCOPE_STOP = frozenset(
     ).split()
 )
 
+# Elements at which an end tag stops looking for its start tag; parts of tables
+# look further up.
+SCOPE_STOP = frozenset("applet caption html marquee object table td template th".split())
+TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
+TABLE_SCOPE_STOP = frozenset("html template".split())
+
 # Elements that may appear in head before the body starts.
 HEAD_TAGS = frozenset("base basefont bgsound link meta noscript script style template title".split())
 
@@ -64,15 +72,55 @@ def _first_attrs(attrs: list[tuple[str, str | None]]) -> dict[str, str]:
     return out
 
 
-class _LinkScanner(HTMLParser):
+_ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?)?""")
+_REFERENCE = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*;?)(?=(=?))")
+
+
+def decode_attribute(value: str) -> str:
+    """Decode references in an attribute value.
+
+    A name without a semicolon stays as it is before ``=``, a letter or a digit,
+    so that ``?a=1&region=2`` is not damaged.
+    """
+
+    def one(m: re.Match) -> str:
+        name = m[1]
+        if name.startswith("#") or name.endswith(";"):
+            return unescape(m[0])
+        return html5[name] if name in html5 and not m[2] else m[0]
+
+    return _REFERENCE.sub(one, value)
+
+
+class _PageParser(HTMLParser):
+    """The standard parser, with marked sections as comments, attribute values
+    decoded as browsers do, and text-only elements."""
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
+
+    def parse_marked_section(self, i, report=1):
+        return self.parse_bogus_comment(i)
+
+    def attributes(self, attrs) -> dict[str, str]:
+        text = self.get_starttag_text() or ""
+        if "&" in text:
+            name = re.match(r"<[^\s/>]*", text)
+            raw = _ATTRIBUTE.findall(text, name.end())
+            if len(raw) == len(attrs):
+                attrs = [(n, v if v is None else decode_attribute(r[1:-1] if r[:1] in ("'", '"') else r)) for (n, v), (_, r) in zip(attrs, raw)]
+        return _first_attrs(attrs)
+
+
+class _LinkScanner(_PageParser):
+    def __init__(self) -> None:
+        super().__init__()
         self.hrefs: list[tuple[str, str]] = []
         self.srcs: list[tuple[str, str]] = []
 
     def _element(self, tag, attrs):
         if tag in HREF_TAGS or tag in SRC_TAGS:
-            amap = _first_attrs(attrs)
+            amap = self.attributes(attrs)
             if tag in HREF_TAGS and "href" in amap:
                 self.hrefs.append((tag, amap["href"]))
             if tag in SRC_TAGS and "src" in amap:
@@ -110,17 +158,18 @@ def extract_links(page_url: str, html: str) -> list[tuple[int, str, str, str, st
     return out
 
 
-class _TextScanner(HTMLParser):
+class _TextScanner(_PageParser):
     """Title inside head and the text content of body."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
+        super().__init__()
         self.in_body = False
         self.head_done = False
         self.head_elem: str | None = None
         self.title: list[str] | None = None
         self.title_done = False
         self.body: list[str] = []
+        self.decoded = False
 
     def _start_body(self) -> None:
         self.in_body = True
@@ -128,6 +177,9 @@ class _TextScanner(HTMLParser):
         self.head_elem = None
 
     def handle_starttag(self, tag, attrs):
+        if tag in TEXT_CONTENT_TAGS:
+            self.set_cdata_mode(tag)
+            self.decoded = tag in ("title", "textarea")
         if self.in_body:
             return
         if tag in ("html", "head"):
@@ -148,6 +200,8 @@ class _TextScanner(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
+        if tag in TEXT_CONTENT_TAGS:
+            self.decoded = False
         if self.in_body:
             return
         if self.head_elem is not None and tag == self.head_elem:
@@ -158,6 +212,8 @@ class _TextScanner(HTMLParser):
             self.head_done = True
 
     def handle_data(self, data):
+        if self.decoded:
+            data = unescape(data)
         if self.in_body:
             self.body.append(data)
         elif self.head_elem is not None:
@@ -243,13 +299,17 @@ class Comment(str):
     """A comment kept in the tree so that serialising preserves it."""
 
 
+class Declaration(Comment):
+    """A document type declaration."""
+
+
 class Raw(str):
     """Markup inserted into the tree as it is, serialised without escaping."""
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder(_PageParser):
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
+        super().__init__()
         self.root = Node("#document", {}, None)
         self.stack: list[Node] = [self.root]
 
@@ -287,7 +347,7 @@ class _TreeBuilder(HTMLParser):
         if tag in CLOSES_P:
             self._close_p()
         parent = self.stack[-1]
-        node = Node(tag, _first_attrs(attrs), parent)
+        node = Node(tag, self.attributes(attrs), parent)
         parent.children.append(node)
         if tag not in VOID_TAGS:
             self.stack.append(node)
@@ -298,9 +358,25 @@ class _TreeBuilder(HTMLParser):
             self.stack.pop()
 
     def handle_endtag(self, tag):
-        i = self._open(tag)
-        if i > 0:
-            self._pop_to(i)
+        if tag in ("body", "html"):
+            stops = frozenset()
+        elif tag in TABLE_PARTS:
+            stops = TABLE_SCOPE_STOP
+        elif tag == "li":
+            stops = SCOPE_STOP | {"ol", "ul"}
+        elif tag in LI_SCOPE_STOP or tag in ("address", "div", "p"):
+            stops = SCOPE_STOP
+        else:
+            stops = LI_SCOPE_STOP | {"address", "div", "p"}
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i].tag == tag:
+                self._pop_to(i)
+                return
+            if self.stack[i].tag in stops:
+                return
+
+    def handle_decl(self, decl):
+        self.stack[-1].children.append(Declaration(decl))
 
     def handle_data(self, data):
         self.stack[-1].children.append(data)
@@ -317,32 +393,35 @@ def parse_tree(html: str) -> Node:
     return builder.root
 
 
-def serialize(node, out: list[str] | None = None) -> str:
+def serialize(node) -> str:
     """HTML text of a node or of a list of nodes, with text re-escaped."""
-    own = out is None
-    out = [] if own else out
-    if isinstance(node, Comment):
-        out.append(f"<!--{node}-->")
-    elif isinstance(node, Raw):
-        out.append(str(node))
-    elif isinstance(node, str):
-        out.append(escape(node, quote=False))
-    elif isinstance(node, list):
-        for child in node:
-            serialize(child, out)
-    else:
-        if node.tag == "#document":
-            serialize(node.children, out)
+    out: list[str] = []
+    stack = [node]
+    while stack:
+        item = stack.pop()
+        if isinstance(item, Declaration):
+            out.append(f"<!{item}>")
+        elif isinstance(item, Comment):
+            out.append(f"<!--{item}-->")
+        elif isinstance(item, Raw):
+            out.append(str(item))
+        elif isinstance(item, str):
+            out.append(escape(item, quote=False))
+        elif isinstance(item, list):
+            stack.extend(reversed(item))
+        elif item.tag == "#document":
+            stack.extend(reversed(item.children))
         else:
-            attrs = "".join(f' {k}="{escape(v, quote=True)}"' for k, v in node.attrs.items())
-            out.append(f"<{node.tag}{attrs}>")
-            if node.tag not in VOID_TAGS:
-                if node.tag in ("script", "style"):
-                    out.extend(c for c in node.children if isinstance(c, str))
-                else:
-                    serialize(node.children, out)
-                out.append(f"</{node.tag}>")
-    return "".join(out) if own else ""
+            attrs = "".join(f' {k}="{escape(v, quote=True)}"' for k, v in item.attrs.items())
+            out.append(f"<{item.tag}{attrs}>")
+            if item.tag in VOID_TAGS:
+                continue
+            stack.append(Raw(f"</{item.tag}>"))
+            if item.tag in ("script", "style"):
+                out.extend(c for c in item.children if isinstance(c, str))
+            else:
+                stack.extend(reversed(item.children))
+    return "".join(out)
 
 
 def descendant_links(node: Node):

@@ -195,11 +195,14 @@ def top_linked_urls(scoped: DataFrame, k: int = 10) -> DataFrame:
 
 def orphan_pages(pages: DataFrame, scoped: DataFrame) -> DataFrame:
     """Parsed pages that no other page of the site links to."""
-    inbound = scoped.filter(F.col("page_url") != F.col("url")).select("site", "url").distinct()
+    # Pages that link to a URL lie between the least and the greatest; if both are
+    # the page itself, only it links there.
+    inbound = scoped.filter(F.col("page_url") != F.col("url")).groupBy("site", F.col("url").alias("_canon")).agg(
+        F.min("page_url").alias("_low"), F.max("page_url").alias("_high")
+    )
     keyed = pages.select("site", "url", F.col("n_captures").alias("captures"), canonical_url("url").alias("_canon"))
-    return keyed.join(
-        inbound.withColumnRenamed("url", "_canon"), ["site", "_canon"], "left_anti"
-    ).select("site", "url", "captures")
+    other = (keyed["site"] == inbound["site"]) & (keyed["_canon"] == inbound["_canon"]) & ((inbound["_low"] != keyed["url"]) | (inbound["_high"] != keyed["url"]))
+    return keyed.join(inbound, other, "left_anti").select("site", "url", "captures")
 
 
 def recapture_changes(captures: DataFrame) -> DataFrame:

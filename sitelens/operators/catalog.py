@@ -72,7 +72,7 @@ NEARLY_EMPTY_BYTES = 100 * 1024
 
 
 def _blank(c: Column) -> Column:
-    return c.isNull() | (F.trim(c) == "")
+    return c.isNull() | ~c.rlike(r"[^\s\p{Z}]")
 
 
 # Article catalog -------------------------------------------------------------
@@ -337,7 +337,7 @@ def validate_catalog_records(records: DataFrame) -> DataFrame:
             F.coalesce(F.col("zip_http_url"), F.lit("")).eqNullSafe("") & F.coalesce(F.col("source_url"), F.lit("")).eqNullSafe(""),
             "no_archive",
         )
-        .when(size.isNotNull() & (size != "") & ~size.rlike("^[0-9]+$"), "bad_size")
+        .when(size.isNotNull() & (size != "") & ~size.rlike(r"\A[0-9]+\z"), "bad_size")
         .when(F.col("lang").isNull() | (F.col("lang") == ""), "no_lang")
     )
     return records.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())

@@ -31,7 +31,6 @@ from sitelens.sources.tables import RESPONSES
 Transport = Callable[[str, str, object], dict]
 
 ANSWER_FIELDS = ["status", "content_type", "content_length", "location", "etag", "last_modified", "final_url"]
-MAX_REDIRECTS = 5
 
 
 def _attempt(transport: Transport, method: str, url: str, context, attempts: int, backoff: float):
@@ -50,12 +49,13 @@ def fetch_one(transport: Transport, method: str, url: str, context=None, attempt
     """One response row for ``url``."""
     current = url
     answer, error = _attempt(transport, method, current, context, attempts, backoff)
-    hops = 0
+    seen = {url}
     while method == "GET" and answer is not None and 300 <= (answer.get("status") or 0) < 400 and answer.get("location"):
-        if hops >= MAX_REDIRECTS:
+        following = urljoin(current, answer["location"])
+        if following in seen:  # a loop never ends in an answer
             break
-        hops += 1
-        current = urljoin(current, answer["location"])
+        seen.add(following)
+        current = following
         answer, error = _attempt(transport, method, current, None, attempts, backoff)
     row = {"url": url, "method": method, "error": error, "fetched_at": datetime.now(timezone.utc)}
     for f in ANSWER_FIELDS:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitelens.sources.files import safe_target
+from sitelens.sources.files import mounted_root, safe_target
 
 MANIFEST = T.StructType(
     [
@@ -77,6 +77,7 @@ def write_keyed_json(entries: DataFrame, folder: str, value_is_json: bool = True
     manifest of ``file, entries, error``; the files are written when it is
     computed.
     """
+    folder = mounted_root(folder)
     ordered = entries.select("file", "key", "value").repartition("file").sortWithinPartitions("file", "key")
     out_schema = pa.schema([("file", pa.string()), ("entries", pa.int64()), ("error", pa.string())])
 

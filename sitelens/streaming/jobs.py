@@ -105,8 +105,13 @@ def run_crawl_merge(spark: SparkSession, source: str, folder: str, max_files: in
 # Daily progress --------------------------------------------------------------
 
 
+def _utc_day(column: str) -> F.Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(column) / 86400).cast("int"))
+
+
 def merge_daily(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    part = batch.groupBy("site", F.to_date("fetched_at").alias("day")).agg(
+    part = batch.groupBy("site", _utc_day("fetched_at").alias("day")).agg(
         F.count(F.lit(1)).alias("captures"), F.count_if(F.col("html").isNull()).alias("failed")
     )
     if state is None:
@@ -124,7 +129,7 @@ def merge_first_seen(state: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def daily_progress_view(daily: DataFrame, first_seen: DataFrame) -> DataFrame:
-    new = first_seen.groupBy("site", F.to_date("_first.fetched_at").alias("day")).agg(
+    new = first_seen.groupBy("site", _utc_day("_first.fetched_at").alias("day")).agg(
         F.count(F.lit(1)).alias("new_urls")
     )
     return daily.join(new, ["site", "day"], "left").select(
@@ -230,7 +235,9 @@ def run_response_windows(spark: SparkSession, source: str, folder: str, max_file
 
 
 def _row_digest(df: DataFrame) -> F.Column:
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    """Digest of whole rows; times count in microseconds, which JSON text cuts."""
+    fields = [F.unix_micros(f.name).alias(f.name) if f.dataType.typeName() == "timestamp" else F.col(f.name) for f in df.schema]
+    return F.sha2(F.to_json(F.struct(*fields)), 256)
 
 
 def merge_latest_heads(state: DataFrame | None, batch: DataFrame) -> DataFrame:

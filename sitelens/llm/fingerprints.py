@@ -139,9 +139,10 @@ def chunks(rows: list, size=len, most: int = 1 << 20) -> Iterator[tuple[int, lis
         yield begin, rows[begin:]
 
 
-def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", partitions: int | None = None) -> DataFrame:
-    """``id``, ``text`` and ``next_text``, the text of the next document in
-    descending order of the id; after the last comes the first.
+def map_with_next(docs: DataFrame, run, schema: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Apply ``run`` to Arrow batches of ``id``, ``text`` and ``next_text``, the
+    text of the next document in descending order of the id; after the last comes
+    the first.
 
     Ids are split into ranges at quantiles, and the first document of each range
     also goes to the range before it, so that texts are shuffled once and no task
@@ -149,7 +150,7 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows without an id have a null ``next_text``.
     """
     spark = docs.sparkSession
-    count = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     wanted = [(i + 1) / count for i in range(count)]
     tops = sorted(set(rows.filter("id is not null").agg(F.percentile_approx("id", wanted, 10_000)).first()[0] or []))
@@ -165,18 +166,27 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     placed = rows.filter("id is not null").select("id", "text", F.posexplode(ranges("id")).alias("lent", "range"))
     ordered = placed.repartition(count, "range").sortWithinPartitions("range", "lent", F.desc("id"), "text")
 
+    names = ["id", "text", "next_text"]
+
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = None
+        waiting, out, held = None, [], 0
         for batch in batches:
-            out = []
-            for row in zip(*(c.to_pylist() for c in batch.select(["id", "text", "lent", "range"]).columns), strict=True):
+            for row in zip(*(batch.column(c) for c in ("id", "text", "lent", "range")), strict=True):
+                row = tuple(x.as_py() for x in row)
                 if waiting and waiting[3] == row[3] and not waiting[2]:
                     out.append((waiting[0], waiting[1], row[1]))
+                    held += len(waiting[1]) + len(row[1])
                 waiting = row
-            yield pa.record_batch([pa.array([r[k] for r in out], t) for k, t in enumerate((pa.int64(), pa.string(), pa.string()))], names=["id", "text", "next_text"])
+                if held > 4 << 20:
+                    yield table(out)
+                    out, held = [], 0
+        yield table(out)
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.string(), pa.string()))], names=names)
 
-    paired = ordered.mapInArrow(pair, "id long, text string, next_text string")
-    return paired.union(rows.filter("id is null").select("id", "text", F.lit(None).cast("string")))
+    alone = rows.filter("id is null").select("id", "text", F.lit(None).cast("string").alias("next_text"))
+    return ordered.mapInArrow(lambda batches: run(pair(batches)), schema).union(alone.mapInArrow(run, schema))
 
 
 def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -210,4 +220,4 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 )
 
     schema = "id long, n_chars long, edited string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-    return with_next_text(docs, id_col, text_col).mapInArrow(run, schema).withColumnRenamed("id", id_col)
+    return map_with_next(docs, run, schema, id_col, text_col).withColumnRenamed("id", id_col)

@@ -29,7 +29,7 @@ PIECES = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Cached words and their ids per task; beyond this many the cache starts anew.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 CACHED_LENGTH = 64
 
 

@@ -21,6 +21,7 @@ All steps read the documents from one shuffle by block.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -69,7 +70,8 @@ def find_anchors(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndar
             anchor = (least[window] & _LOW).astype(np.int64)
             first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
             last = np.append(first[1:], len(anchor)) - 1
-            found.append((anchor[first] + begin, hashed[anchor[first]], window[first] + begin, window[last] + begin))
+            # Chosen hashes are small ones; multiplied, they spread over all shares.
+            found.append((anchor[first] + begin, hashed[anchor[first]] * _ODD[2], window[first] + begin, window[last] + begin))
     if not found:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     anchor, hashed, low, high = map(np.concatenate, zip(*found, strict=True))
@@ -139,20 +141,29 @@ def front_code(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shared, suffixes[np.arange(suffixes.shape[1]) >= shared[:, None]]
 
 
-def merge_runs(runs: list[tuple[list[bytes], list[int]]]) -> tuple[list[int], list[int]]:
+def front_decode(shared: bytes, rest: bytes, width: int) -> Iterator[tuple[bytes, int]]:
+    """The strings of a front-coded run one after another, each with the length
+    of the prefix shared with the one before."""
+    at, last = 0, b""
+    for prefix in shared:
+        last = last[:prefix] + rest[at : at + width - prefix]
+        at += width - prefix
+        yield last, prefix
+
+
+def merge_runs(runs: list[Iterator[tuple[bytes, int]]]) -> Iterator[tuple[int, bytes, int]]:
     """Merge sorted runs of equally long strings by a loser tree.
 
-    Each run comes with the prefix lengths that its strings share with the one
-    before.  Of two contenders, the one that shares more with the last string put
-    out is smaller; only if both share the same length are they compared, from
-    there on.  Returns the run of every string in merged order, and the prefix
-    length that it shares with the one before.
+    Each string comes with the length of the prefix that it shares with the one
+    before in its run.  Of two contenders, the one that shares more with the last
+    string put out is smaller; only if both share the same length are they
+    compared, from there on.  Yields the run of every string in merged order, the
+    string, and the prefix length that it shares with the one before.  Only one
+    string of each run is held at a time.
     """
     leaves = 1 << max(1, (len(runs) - 1).bit_length())
-    strings = [r[0] for r in runs] + [[]] * (leaves - len(runs))
-    prefixes = [r[1] for r in runs] + [[]] * (leaves - len(runs))
-    place = [0] * leaves
-    head: list[bytes | None] = [s[0] if s else None for s in strings]
+    sources = [*runs, *(iter(()) for _ in range(leaves - len(runs)))]
+    head: list[bytes | None] = [next(s, (None, 0))[0] for s in sources]
     common = [0] * leaves
     loser = [0] * leaves
 
@@ -182,15 +193,9 @@ def merge_runs(runs: list[tuple[list[bytes], list[int]]]) -> tuple[list[int], li
         first = beats(x, y)
         winners[node], loser[node] = (x, y) if first else (y, x)
     best = winners[1]
-    order, shared = [], []
     while head[best] is not None:
-        order.append(best)
-        shared.append(common[best])
-        at = place[best] = place[best] + 1
-        if at < len(strings[best]):
-            head[best], common[best] = strings[best][at], prefixes[best][at]
-        else:
-            head[best] = None
+        yield best, head[best], common[best]
+        head[best], common[best] = next(sources[best], (None, 0))
         node = (best + leaves) >> 1
         while node:
             other = loser[node]
@@ -198,7 +203,6 @@ def merge_runs(runs: list[tuple[list[bytes], list[int]]]) -> tuple[list[int], li
             if head[other] is not None and (a is None or common[other] > common[best] or (common[other] == common[best] and not beats(best, other))):
                 loser[node], best = best, other
             node >>= 1
-    return order, shared
 
 
 def earlier_windows(suffixes: np.ndarray, shared: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:
@@ -213,7 +217,8 @@ def earlier_windows(suffixes: np.ndarray, shared: np.ndarray, ids: np.ndarray, l
     n = len(suffixes)
     before = np.ascontiguousarray(suffixes[:, length:])
     order = np.argsort(before.view(f"S{before.shape[1]}").ravel(), kind="stable")
-    differ = before[order][1:] != before[order][:-1]
+    ranked = before[order]
+    differ = ranked[1:] != ranked[:-1]
     alike = np.where(differ.any(axis=1), differ.argmax(axis=1), before.shape[1])
     nearest, farthest = suffixes[:, -2].astype(np.int64) - 1, suffixes[:, -1].astype(np.int64) - 1
     found = np.zeros((n, reach + 1), bool)
@@ -242,7 +247,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Strings never reach across documents and are judged on the input.  Documents
     with equal ids don't count as earlier than each other; those with a null id
     count as later than all others.  Null texts are empty.  ``length`` is from 32
-    to 200.
+    to 138.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"), *[F.col(c).alias(f"carried_{c}") for c in carry])
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -324,35 +329,33 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             size, *lengths = np.frombuffer(data[:40], np.int64).tolist()
             ends = np.cumsum([40, *lengths]).tolist()
             shared, rest, owner, anchor = (data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True))
-            rest = pa.decompress(rest, decompressed_size=size, codec="zstd", asbytes=True)
-            strings, at, last = [], 0, b""
-            for prefix in shared:
-                last = last[:prefix] + rest[at : at + columns - prefix]
-                at += columns - prefix
-                strings.append(last)
-            runs.append((strings, list(shared)))
+            runs.append(front_decode(shared, pa.decompress(rest, decompressed_size=size, codec="zstd", asbytes=True), columns))
             ids.append(unsqueeze(owner, count, np.int64))
-            anchors.append(unsqueeze(anchor, count, np.uint32).astype(np.int64))
-            numbers.append(np.full(count, r["block"]))
-        if len(runs) > 1:
-            order, shared = merge_runs(runs)
-            order, shared = np.array(order), np.array(shared)
-            merged = np.empty(len(order), np.int64)
-            merged[np.argsort(order, kind="stable")] = np.arange(len(order))
-        elif runs:
-            merged, shared = np.arange(len(runs[0][0])), np.array(runs[0][1])
+            anchors.append(unsqueeze(anchor, count, np.uint32))
+            numbers.append(np.full(count, r["block"], np.int32))
         if runs:
-            every = np.frombuffer(b"".join(s for r in runs for s in r[0]), np.uint8).reshape(-1, columns)[merged]
-            ids, anchors, numbers = (np.concatenate(x)[merged] for x in (ids, anchors, numbers))
-            met = np.append(shared[1:] >= ANCHOR, False) | np.append(False, shared[1:] >= ANCHOR)
-            rows_met = np.flatnonzero(met)
+            # Only strings that share an anchor with a neighbour are held.
+            order, common, met, strings, last = array("i"), bytearray(), bytearray(), bytearray(), b""
+            for run, string, prefix in merge_runs(runs):
+                if prefix >= ANCHOR:
+                    if not met[-1]:
+                        met[-1] = 1
+                        strings += last
+                    strings += string
+                order.append(run)
+                common.append(prefix)
+                met.append(prefix >= ANCHOR)
+                last = string
+            rows_met = np.flatnonzero(np.frombuffer(met, np.uint8))
             if len(rows_met):
-                gaps = shared[rows_met].copy()
-                found = earlier_windows(every[rows_met], gaps, ids[rows_met], length)
+                merged = np.empty(len(order), np.int64)
+                merged[np.argsort(np.frombuffer(order, np.int32), kind="stable")] = np.arange(len(order))
+                ids, anchors, numbers = (np.concatenate(x)[merged[rows_met]] for x in (ids, anchors, numbers))
+                found = earlier_windows(np.frombuffer(strings, np.uint8).reshape(-1, columns), np.frombuffer(common, np.uint8)[rows_met], ids, length)
                 edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
                 row, near = np.nonzero(edge == 1)
                 _, far = np.nonzero(edge == -1)
-                at, block = anchors[rows_met][row], numbers[rows_met][row]
+                at, block = anchors[row].astype(np.int64), numbers[row]
                 spans = np.stack([at - far + 1, at - near + length], axis=1)
                 order = np.argsort(block, kind="stable")
                 for number, a, b in by_share(block[order]):
@@ -366,7 +369,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             spans = unsqueeze(r["spans"], 2 * r["size"], np.int64).reshape(-1, 2)
             np.add.at(change, spans[:, 0], 1)
             np.add.at(change, spans[:, 1], -1)
-        gone = np.cumsum(change[:-1]) > 0
+        gone = np.cumsum(change[:-1], dtype=np.int32) > 0
         out = []
         for i, a, b in zip(block.ids.tolist(), block.at[:-1].tolist(), block.at[1:].tolist(), strict=True):
             own = gone[a:b]

@@ -107,11 +107,12 @@ def test_merged_runs_are_sorted():
     for size in (0, 5, 40, 1, 17):
         run = sorted(bytes(rng.choices(b"ab", k=6)) for _ in range(size))
         runs.append((run, [0, *(len(os.path.commonprefix(p)) for p in itertools.pairwise(run))][:size]))
-    order, shared = repeats.merge_runs(runs)
+    order, merged, shared = zip(*repeats.merge_runs([zip(*r, strict=True) for r in runs]), strict=True)
     left = [iter(r[0]) for r in runs]
-    merged = [next(left[k]) for k in order]
+    assert list(merged) == [next(left[k]) for k in order]
+    merged = list(merged)
     assert merged == sorted(itertools.chain(*(r[0] for r in runs)))
-    assert shared[1:] == [len(os.path.commonprefix(p)) for p in itertools.pairwise(merged)]
+    assert list(shared[1:]) == [len(os.path.commonprefix(p)) for p in itertools.pairwise(merged)]
 
 
 @pytest.mark.parametrize("words", [2, 5])

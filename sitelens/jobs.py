@@ -4,6 +4,9 @@ Each function takes a session and the folder that holds the input tables
 (``captures.parquet``, ``responses.parquet`` and so on) and returns the report
 as a lazy DataFrame.  They are thin: the work is in ``operators`` and
 ``plans``, and these only choose the inputs and the default parameters.
+
+Jobs that keep state take ``state_dir``, a folder on shared storage: a later run
+with the same folder goes on from there.  Without it a run starts afresh.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from sitelens.operators import links as lk
 from sitelens.operators import offline as of
 from sitelens.operators import responses as rs
 from sitelens.operators import tree as tr
+from sitelens.operators.snapshots import snapshot_changes
 from sitelens.plans import runs
 from sitelens.plans.crawl_graph import CrawlGraph
 from sitelens.session import run_dir
@@ -145,6 +149,10 @@ def orphan_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.orphan_pages(g.pages, g.scoped)
 
 
+def crawl_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshot_changes(Tables(spark, tables_dir).snapshot_urls)
+
+
 def recapture_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.recapture_changes(Tables(spark, tables_dir).captures)
 
@@ -245,12 +253,12 @@ def catalog_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ct.catalog_enrichment(ct.module_catalog(t.captures), rs.latest_responses(t.responses))
 
 
-def catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return runs.upsert_catalog(spark, tables_dir, run_dir(spark, "catalog"))
+def catalog_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    return runs.upsert_catalog(spark, tables_dir, state_dir or run_dir(spark, "catalog"))
 
 
-def catalog_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return runs.migrate_catalog(spark, tables_dir, run_dir(spark, "catalog"))
+def catalog_migration(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    return runs.migrate_catalog(spark, tables_dir, state_dir or run_dir(spark, "catalog"))
 
 
 def archive_refresh_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,24 +300,24 @@ def archive_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Streaming -----------------------------------------------------------------
 
 
-def incremental_crawl_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sj.run_crawl_merge(spark, table_path(tables_dir, "captures"), run_dir(spark, "crawl-merge"))
+def incremental_crawl_merge(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    return sj.run_crawl_merge(spark, table_path(tables_dir, "captures"), state_dir or run_dir(spark, "crawl-merge"))
 
 
-def capture_progress_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sj.run_capture_progress(spark, table_path(tables_dir, "captures"), run_dir(spark, "capture-progress"))
+def capture_progress_daily(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    return sj.run_capture_progress(spark, table_path(tables_dir, "captures"), state_dir or run_dir(spark, "capture-progress"))
 
 
-def response_status_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sj.run_response_windows(spark, table_path(tables_dir, "responses"), run_dir(spark, "response-windows"))
+def response_status_windows(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    return sj.run_response_windows(spark, table_path(tables_dir, "responses"), state_dir or run_dir(spark, "response-windows"))
 
 
-def new_broken_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sj.run_broken_targets(spark, table_path(tables_dir, "responses"), run_dir(spark, "broken-targets"))
+def new_broken_targets(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    return sj.run_broken_targets(spark, table_path(tables_dir, "responses"), state_dir or run_dir(spark, "broken-targets"))
 
 
-def latest_responses_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sj.run_latest_responses(spark, table_path(tables_dir, "responses"), run_dir(spark, "latest-responses"))
+def latest_responses_incremental(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    return sj.run_latest_responses(spark, table_path(tables_dir, "responses"), state_dir or run_dir(spark, "latest-responses"))
 
 
 # Whole jobs ----------------------------------------------------------------

@@ -3,7 +3,7 @@
 ``page_links`` parses each page once.  Everything after it is Column
 expressions: canonicalisation, the host check (a join with the small crawl
 scope table, which Spark broadcasts once its size is known to be small) and
-the ignore rules (compiled into one predicate).  All link rows of a page stay
+joins with the ignore rules.  All link rows of a page stay
 in the partition of that page, so deduplicating edges per page needs no
 further shuffle.
 """
@@ -11,7 +11,6 @@ further shuffle.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,10 +34,6 @@ LINK_TYPE = T.ArrayType(
 
 TEXT_TYPE = T.StructType([T.StructField("title", T.StringType()), T.StructField("text", T.StringType())])
 
-# Ignore rules are compiled into one predicate when there are at most this
-# many; a larger rule table is applied as a join instead.
-MAX_COMPILED_RULES = 2000
-
 
 def _links_payload(url: str, html: str):
     return [
@@ -112,67 +107,34 @@ def canonical_edges(links: DataFrame) -> DataFrame:
     )
 
 
-def _rule_rows(ignore_rules: DataFrame, max_compiled: int):
-    """The rules, if there are at most ``max_compiled`` (the read stops one
-    row past the bound); otherwise None."""
-    rows = ignore_rules.select("site", "kind", "pattern").distinct().limit(max_compiled + 1).collect()
-    return rows if len(rows) <= max_compiled else None
-
+def ignored_flag(edges: DataFrame, ignore_rules: DataFrame) -> DataFrame:
+    """Add ``_ignored``: whether an ignore rule of the edge's site (or of every
+    site) rejects ``url``.
 
-def _compiled_rule(url: Column, site: Column, rows) -> Column:
-    preds = []
-    for row in rows:
-        if row.kind == "exact":
-            hit = url == F.lit(row.pattern)
-        elif row.kind == "regex":
-            hit = url.rlike("^(?:" + row.pattern + ")")
-        else:
-            continue
-        if row.site is not None:
-            hit = (site == F.lit(row.site)) & hit
-        preds.append(hit)
-    return reduce(lambda a, b: a | b, preds) if preds else F.lit(False)
+    Exact rules compare whole URLs and are equi-joins.  Regex rules match from
+    the start of the URL; each edge meets the patterns of its site as one array,
+    and each pattern is tried alone, so groups and back-references keep their
+    meaning whatever the number of rules.
+    """
+    rules = ignore_rules.filter(F.col("pattern").isNotNull()).select("site", "kind", "pattern").distinct()
+    exact = rules.filter(F.col("kind") == "exact").withColumnRenamed("pattern", "url")
+    regex = rules.filter(F.col("kind") == "regex")
+    patterns = F.collect_set(F.concat(F.lit("^(?:"), "pattern", F.lit(")")))
+    of_site = regex.filter(F.col("site").isNotNull()).groupBy("site").agg(patterns.alias("_patterns"))
+    # One row, read as a scalar subquery.
+    of_all = regex.filter(F.col("site").isNull()).agg(patterns.alias("_patterns")).scalar()
 
+    def matched(tried: str) -> Column:
+        return F.coalesce(F.exists(tried, lambda p: F.regexp_like("url", p)), F.lit(False))
 
-def ignored_flag(edges: DataFrame, ignore_rules: DataFrame, max_compiled: int = MAX_COMPILED_RULES) -> DataFrame:
-    """Add ``_ignored``: whether an ignore rule of the edge's site (or of every
-    site) rejects ``url``.  Exact rules compare whole URLs; regex rules match
-    from the start of the URL."""
-    rows = _rule_rows(ignore_rules, max_compiled)
-    if rows is not None:
-        return edges.withColumn("_ignored", F.coalesce(_compiled_rule(F.col("url"), F.col("site"), rows), F.lit(False)))
-    # A large rule table.  Exact rules are equi-joins on the URL.  Regex rules
-    # are folded into one alternation per site (and one for the rules of every
-    # site), so each edge meets at most two patterns through equi-joins on the
-    # site; no edge is ever paired with each rule.
-    rules = ignore_rules.select(F.col("site").alias("_rsite"), "kind", "pattern").distinct()
-    keys = edges.select("site", "url").distinct()
-    exact = rules.filter(F.col("kind") == "exact")
-    exact_site = keys.join(
-        exact.filter(F.col("_rsite").isNotNull()),
-        (keys.site == F.col("_rsite")) & (keys.url == F.col("pattern")),
-        "left_semi",
-    )
-    exact_any = keys.join(exact.filter(F.col("_rsite").isNull()), keys.url == F.col("pattern"), "left_semi")
-    alternation = F.concat_ws("|", F.collect_set(F.concat(F.lit("(?:"), F.col("pattern"), F.lit(")"))))
-    regex = rules.filter(F.col("kind") == "regex")
-    per_site = regex.filter(F.col("_rsite").isNotNull()).groupBy("_rsite").agg(alternation.alias("_pat"))
-    # Rules of every site fold into one pattern, read as a scalar subquery.
-    any_site = regex.filter(F.col("_rsite").isNull()).agg(alternation.alias("_pat")).scalar()
-    regex_site = keys.join(per_site, keys.site == F.col("_rsite")).filter(
-        F.expr("url rlike concat('^(?:', _pat, ')')")
-    ).select("site", "url")
-    regex_any = keys.filter(
-        (any_site != F.lit("")) & F.regexp_like(F.col("url"), F.concat(F.lit("^(?:"), any_site, F.lit(")")))
-    )
-    hits = (
-        exact_site.unionByName(exact_any)
-        .unionByName(regex_site)
-        .unionByName(regex_any)
-        .distinct()
-        .withColumn("_ignored", F.lit(True))
+    return (
+        edges.join(exact.filter(F.col("site").isNotNull()).select("site", "url", F.lit(True).alias("_own")), ["site", "url"], "left")
+        .join(exact.filter(F.col("site").isNull()).select("url", F.lit(True).alias("_any")), "url", "left")
+        .join(of_site, "site", "left")
+        .withColumn("_common", of_all)
+        .withColumn("_ignored", F.col("_own").isNotNull() | F.col("_any").isNotNull() | matched("_patterns") | matched("_common"))
+        .select(*edges.columns, "_ignored")
     )
-    return edges.join(hits, ["site", "url"], "left").fillna({"_ignored": False})
 
 
 def in_scope_flag(edges: DataFrame, crawl_hosts: DataFrame) -> DataFrame:

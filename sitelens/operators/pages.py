@@ -19,9 +19,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over all cores before a CPU-heavy Python step.
+    """Spread a small table over all cores before a CPU-heavy Python step.
 
-    Large inputs already arrive in many file splits and are left alone.
+    Large tables already arrive in many file splits and are left alone.  Meant
+    for plain scans: counting the partitions of a joined frame would run its
+    shuffles.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism

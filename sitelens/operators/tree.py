@@ -48,9 +48,11 @@ def site_tree(reached: DataFrame, expansion: DataFrame, inventory: DataFrame) ->
             F.col("_inner") & F.col("parent_url").eqNullSafe(F.col("_first_parent")), F.lit(False)
         ),
     )
+    # The seed is a page wherever it stands in the tree.
+    seeds = reached.filter(F.col("depth") == 0).select("site", "url").withColumn("_seed", F.lit(True))
     types = inventory.select("site", "url", "content_type")
-    nodes = nodes.join(types, ["site", "url"], "left").withColumn(
-        "kind", F.when((F.col("content_type") == HTML) | (F.col("depth") == 1), "page").otherwise("media")
+    nodes = nodes.join(types, ["site", "url"], "left").join(seeds, ["site", "url"], "left").withColumn(
+        "kind", F.when((F.col("content_type") == HTML) | F.col("_seed"), "page").otherwise("media")
     )
     return nodes.select("site", "parent_url", "url", F.col("depth").cast("int"), "kind", "is_leaf", "ancestors")
 

@@ -111,6 +111,18 @@ ARCHIVES = T.StructType(
     ]
 )
 
+SNAPSHOT_URLS = T.StructType(
+    [
+        T.StructField("site", T.StringType()),
+        T.StructField("saved_at", T.TimestampType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("content_type", T.StringType()),
+        T.StructField("content_length", T.LongType()),
+        T.StructField("real_url", T.StringType()),
+        T.StructField("count", T.LongType()),
+    ]
+)
+
 SCHEMAS = {
     "captures": CAPTURES,
     "responses": RESPONSES,
@@ -119,6 +131,7 @@ SCHEMAS = {
     "catalog_entries": CATALOG_ENTRIES,
     "saved_files": SAVED_FILES,
     "archives": ARCHIVES,
+    "snapshot_urls": SNAPSHOT_URLS,
 }
 
 

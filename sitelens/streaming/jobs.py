@@ -18,19 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.operators.responses import answer_order
-from sitelens.session import materialize, path_exists
+from sitelens.session import is_file, materialize, path_exists
 from sitelens.sources.tables import CAPTURES, RESPONSES
 from sitelens.streaming.state import VersionedTable, upsert
 
 
 def read_stream(spark: SparkSession, source: str, schema, max_files: int | None = None) -> DataFrame:
     """A Parquet stream over ``source``: a folder whose files all arrive into
-    the stream, or ``folder/pattern`` to take only matching file names."""
+    the stream, a single file, or ``folder/pattern`` to take only matching names."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     folder, name = os.path.split(source.rstrip("/"))
-    if any(c in name for c in "*?[") or name.endswith(".parquet"):
+    if any(c in name for c in "*?[") or is_file(spark, source):
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["captures", "responses", "crawl_hosts", "ignore_rules", "catalog_entries", "saved_files", "archives"]
+TABLES = ["captures", "responses", "crawl_hosts", "ignore_rules", "catalog_entries", "saved_files", "archives", "snapshot_urls"]
 
 
 def data_dir(scale: str) -> str:

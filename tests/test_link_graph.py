@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import crawl_case as case
 from conftest import rows_of
@@ -121,22 +122,29 @@ def test_global_nav_threshold_is_strict(graph):
     assert by_pages == {(A + "/p1",), (A + "/p2",), ("http://cdn.a.test/i.png",)}
 
 
-def test_large_rule_tables_join_instead_of_compiling(spark, table):
+def test_ignore_rules_of_any_number(spark, table):
     from sitelens.operators import links as lk
 
     edges = spark.createDataFrame(
         [(case.SITE, u) for u in case.SCOPED_FROM_HOME + case.REJECTED_FROM_HOME]
-        + [("other.site", "http://a.test/p1"), ("b.test", "http://a.test/skip/x")],
+        + [("other.site", "http://a.test/p1"), ("b.test", "http://a.test/skip/x"), (case.SITE, "http://a.test/aba"), (case.SITE, None)],
         "site string, url string",
     )
-    rules = table("ignore_rules", case.IGNORE_RULES)
-    compiled = rows_of(lk.ignored_flag(edges, rules), "site", "url", "_ignored")
-    joined_flags = lk.ignored_flag(edges, rules, max_compiled=0)
-    assert rows_of(joined_flags, "site", "url", "_ignored") == compiled
-    assert (case.SITE, A + "/skip/this", True) in compiled
-    assert ("other.site", "http://a.test/p1", True) in compiled
-    assert ("b.test", "http://a.test/skip/x", False) in compiled
-    plan = joined_flags._jdf.queryExecution().executedPlan().toString()
+    few = table("ignore_rules", case.IGNORE_RULES)
+    # Made-up rules that match nothing, and one with a back-reference.
+    more = spark.range(5000).select(
+        (F.col("id") + 1000).alias("rule_id"), F.lit(case.SITE).alias("site"), F.lit("regex").alias("kind"),
+        F.concat(F.lit("(x)unused"), F.col("id").cast("string")).alias("pattern"), F.lit(None).cast("timestamp").alias("added_at"),
+    )
+    back = more.limit(1).withColumn("pattern", F.lit(r"http://a\.test/(a)b\1$"))
+    flags = rows_of(lk.ignored_flag(edges, few), "site", "url", "_ignored")
+    many = lk.ignored_flag(edges, few.unionByName(more).unionByName(back))
+    assert rows_of(many, "site", "url", "_ignored") ^ flags == {(case.SITE, "http://a.test/aba", v) for v in (False, True)}
+    assert (case.SITE, A + "/skip/this", True) in flags
+    assert (case.SITE, None, False) in flags
+    assert ("other.site", "http://a.test/p1", True) in flags
+    assert ("b.test", "http://a.test/skip/x", False) in flags
+    plan = many._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
@@ -154,7 +162,6 @@ def test_redirect_chains_list_every_hop_and_revisits(graph):
 
 
 def test_ignore_rules_given_as_code(graph):
-    from pyspark.sql import functions as F
 
     from sitelens.operators import links as lk
 

@@ -26,6 +26,7 @@ JOBS = {
     "catalog_migration": [jobs.catalog_migration],
     "archive_refresh_plan": [jobs.archive_refresh_plan],
     "catalog_change_log": [jobs.catalog_change_log],
+    "crawl_snapshot_diff": [jobs.crawl_snapshot_diff],
     "recapture_changes": [jobs.recapture_changes],
     "stale_archives": [jobs.stale_archives],
     "incremental_crawl_merge": [jobs.incremental_crawl_merge],

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from conftest import rows_of
+from sitelens import jobs
 from sitelens.operators.responses import latest_responses
 from sitelens.sources.tables import read_table
 from sitelens.streaming import jobs as sj
@@ -42,6 +43,19 @@ def test_crawl_merge_equals_batch_after_restart(spark, data_root, tmp_path):
     assert rows_of(got) == rows_of(want)
 
 
+def test_jobs_go_on_from_their_state_folder(spark, data_root, tmp_path):
+    tables = os.path.join(data_root, "odd")
+    captures = read_table(spark, tables, "captures")
+    parts = _split(captures, str(tmp_path / "parts"), "url", 2)
+    source, state = str(tmp_path / "captures.parquet"), str(tmp_path / "state")
+    _stage(parts[:1], source)
+    first = jobs.incremental_crawl_merge(spark, str(tmp_path), state).count()
+    _stage(parts[1:], source)
+    grown = jobs.incremental_crawl_merge(spark, str(tmp_path), state)
+    assert first < grown.count()
+    assert rows_of(grown) == rows_of(jobs.incremental_crawl_merge(spark, tables))
+
+
 def test_latest_responses_stream_equals_batch_with_repeats(spark, data_root, tmp_path):
     responses = read_table(spark, os.path.join(data_root, "odd"), "responses")
     # Every row twice, in different files: repeats must count once.

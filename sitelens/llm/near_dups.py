@@ -10,9 +10,12 @@ classes into components.
 
 Candidates are found without listing pairs: every class meets the smallest member
 of its largest band, and the smallest of all its bands.  Where bands still span
-several components after that, likely links between these form clusters.  In each
-cluster the members outside its largest component meet all others, in blocks, and
-are compared on their full sets until no link between components is left.
+several components after that, likely links between these form clusters; a band
+with very many members outside its largest component is one cluster as a whole.
+Sets that are similar enough share one of their rarest shingles, which splits the
+clusters further and leaves out texts that only have a common template.  In each
+cluster the members outside its largest component meet all others, two blocks at a
+time, and are compared on their full sets until no link between components is left.
 """
 
 from __future__ import annotations
@@ -34,8 +37,10 @@ BANDS, ROWS = 40, 5
 BITS = 2
 #: Standard errors that an estimate may lie below the threshold.
 DOUBT = 5.0
-#: Members of one band or cluster that meet its strays in one block.
+#: Members of one band or cluster in a block; a task compares two blocks at a time.
 BLOCK = 1024
+#: Shingles are counted in so many slots (a power of two) to tell rare from frequent.
+SLOTS = 1 << 18
 _draw = np.random.default_rng(7).integers(0, 2**32, (2, BANDS * ROWS), np.uint64)
 _FACTORS, _SHIFTS = (_draw[0] | np.uint64(1)).astype(np.uint32), _draw[1].astype(np.uint32)
 _FOLD = np.random.default_rng(8).integers(0, 2**63, ROWS, np.uint64) | np.uint64(1)
@@ -121,11 +126,18 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     return both.filter(100 * F.col("shared") >= percent * (F.size("x") + F.size("y") - F.col("shared"))).select("a", "b")
 
 
+def _arrays(column: pa.Array) -> list[np.ndarray]:
+    """The rows of a list column without nulls, as views of its values."""
+    ends = np.cumsum(column.value_lengths().to_numpy())
+    return np.split(column.flatten().to_numpy(), ends[:-1]) if len(ends) else []
+
+
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
     """Rows that agree in their first two columns and follow each other."""
     group: list[tuple] = []
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        columns = [_arrays(c) if pa.types.is_list(c.type) else c.to_pylist() for c in batch.columns]
+        for row in zip(*columns, strict=True):
             if group and group[0][:2] != row[:2]:
                 yield group
                 group = []
@@ -134,17 +146,22 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         yield group
 
 
-def _compare_strays(group: list[tuple], lowest: float, linked) -> Iterator[tuple[int, int]]:
-    """Pairs of (.., .., node, component, signature, stray, ..) rows that join
+def _compare_blocks(group: list[tuple], lowest: float, linked) -> Iterator[tuple[int, int]]:
+    """Pairs of (.., .., node, component, signature, first, ..) rows that join
     the components of a group, each pair the first that joins its two.
 
-    Every stray row meets all others; ``linked(i, js)`` says which of the likely
-    rows ``js`` are linked with row ``i``.
+    Every row of the first block meets those of the second, or its own block where
+    there is no second; ``linked(i, js)`` says which of the likely rows ``js`` are
+    linked with row ``i``.
     """
     parts = np.array([g[3] for g in group])
     marks = np.frombuffer(b"".join(g[4] for g in group), np.uint8).reshape(len(group), -1)
-    for i in np.flatnonzero([g[5] for g in group]).tolist():
-        likely = np.flatnonzero((parts != parts[i]) & (estimates(marks[i], marks) >= lowest))
+    first = np.array([g[5] for g in group])
+    met = first if first.all() else ~first
+    for i in np.flatnonzero(first).tolist():
+        likely = np.flatnonzero(met & (parts != parts[i]))
+        if len(likely):
+            likely = likely[estimates(marks[i], marks[likely]) >= lowest]
         for j in likely[linked(i, likely)].tolist() if len(likely) else ():
             if parts[i] != parts[j]:
                 parts[parts == parts[j]] = parts[i]
@@ -157,53 +174,115 @@ def _pairs(found: Iterator[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
 
 
 def _in_blocks(rows: DataFrame, key: str) -> DataFrame:
-    """Spread large groups over blocks: each stray row goes to every block of its
-    group, the others to one."""
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.array(F.pmod(F.xxhash64("node"), blocks).cast("int"))
-    return rows.withColumn("block", F.explode(F.when(F.col("stray"), F.sequence(F.lit(0), blocks - 1)).otherwise(own))).repartition(key, "block")
+    """Spread the rows of ``_open_groups`` over pairs of blocks, so that each stray
+    row meets all others of its group.
+
+    Stray rows and the others have blocks of their own.  ``block`` numbers the pair
+    and ``first`` marks the rows of its first block, which are always stray.
+    """
+    strays, others = (F.ceil(F.col(c) / BLOCK).cast("long") for c in ("strays", "others"))
+    place = F.xxhash64("node")
+    own = F.when(F.col("stray"), F.pmod(place, strays)).otherwise(strays + F.pmod(place, others))
+    met = F.sequence(F.lit(0).cast("long"), F.when(F.col("stray"), strays + others).otherwise(strays) - 1)
+    paired = rows.withColumn("own", own).withColumn("other", F.explode(met))
+    block = F.least("own", "other") * (strays + others) + F.greatest("own", "other")
+    return paired.withColumn("block", block).withColumn("first", F.col("own") <= F.col("other")).repartition(key, "block")
 
 
 def _open_groups(rows: DataFrame, key: str) -> DataFrame:
-    """Add ``size`` and ``stray`` (outside the largest component) to the rows of
-    groups that hold several components."""
-    parts = rows.groupBy(key, "component").agg(F.count("*").alias("held"))
-    main = parts.groupBy(key).agg(F.max_by("component", F.struct("held", "component")).alias("main"), F.sum("held").alias("size"), F.count("*").alias("parts"))
-    return rows.join(main.filter("parts > 1"), key).withColumn("stray", F.col("component") != F.col("main"))
+    """Add to the rows of groups that hold several components: ``stray`` (outside
+    the largest component), the numbers of ``strays`` and ``others``, and the
+    smallest node as ``center``."""
+    parts = rows.groupBy(key, "component").agg(F.count("*").alias("held"), F.min("node").alias("least"))
+    main = parts.groupBy(key).agg(
+        F.max_by("component", F.struct("held", "component")).alias("main"),
+        F.max("held").alias("others"),
+        (F.sum("held") - F.max("held")).alias("strays"),
+        F.min("least").alias("center"),
+    )
+    return rows.join(main.filter("strays > 0"), key).withColumn("stray", F.col("component") != F.col("main"))
 
 
 def _likely_links(members: DataFrame, signatures: DataFrame, lowest: float) -> DataFrame:
-    """Pairs (a, b) that connect the components within each band as all likely
-    pairs would."""
+    """Pairs (a, b) that connect the components within each band at least as all
+    likely pairs would.
+
+    A band with more than a block of strays is connected as a whole.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
-            yield from _pairs(_compare_strays(group, lowest, lambda i, js: np.ones(len(js), bool)))
+            yield from _pairs(_compare_blocks(group, lowest, lambda i, js: np.ones(len(js), bool)))
+
+    rows = _open_groups(members, "key")
+    spread = _in_blocks(rows.filter(F.col("strays") <= BLOCK).join(signatures, "node"), "key")
+    columns = ["key", "block", "node", "component", "signature", "first"]
+    compared = spread.select(columns).sortWithinPartitions("key", "block", "node").mapInArrow(run, "a long, b long")
+    return compared.union(rows.filter(F.col("strays") > BLOCK).select("node", "center")).distinct()
 
-    spread = _in_blocks(_open_groups(members, "key").join(signatures, "node"), "key")
-    columns = ["key", "block", "node", "component", "signature", "stray"]
-    return spread.select(columns).sortWithinPartitions("key", "block", "node").mapInArrow(run, "a long, b long").distinct()
 
+def _narrowed(nodes: DataFrame, percent: int, folder: str) -> DataFrame:
+    """``node`` and ``cluster`` after splitting clusters without losing a link.
+
+    With all sets in one order, rare shingles first, two sets that are similar
+    enough have a shingle in common near the start of both: the more similar they
+    must be, the nearer.  Nodes that share none there with another component drop
+    out.  Counts by slot only set the order, so shingles may share a slot.
+    """
 
-def _links_within(nodes: DataFrame, lowest: float, threshold: float) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            held += np.bincount(batch.column(0).flatten().to_numpy() & (SLOTS - 1), minlength=SLOTS)
+        used = np.flatnonzero(held)
+        yield pa.record_batch([pa.array(used), pa.array(held[used])], names=["slot", "held"])
+
+    counts = nodes.select("shingles").mapInArrow(count, "slot long, held long").groupBy("slot").agg(F.sum("held").alias("held")).toArrow()
+    frequency = np.zeros(SLOTS, np.int64)
+    frequency[counts["slot"].to_numpy()] = counts["held"].to_numpy()
+
+    def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = _arrays(batch.column(3))
+            sizes = np.array([len(s) for s in sets], np.int64)
+            # How far a common shingle may lie in the larger and in the smaller set.
+            far, near = sizes + 1 + -percent * sizes // 100, sizes + 1 + -2 * percent * sizes // (100 + percent)
+            found = [s[np.lexsort((s, frequency[s & (SLOTS - 1)]))[:n]] for s, n in zip(sets, far.tolist(), strict=True)]
+            early = [np.arange(n) < m for n, m in zip(far.tolist(), near.tolist(), strict=True)]
+            row = pa.array(np.repeat(np.arange(len(sets)), far))
+            yield pa.record_batch(
+                [*(batch.column(k).take(row) for k in range(3)), pa.array(np.concatenate(found or [sizes])), pa.array(np.concatenate(early or [sizes > 0]))],
+                names=["cluster", "node", "component", "shingle", "early"],
+            )
+
+    rows = nodes.select("cluster", "node", "component", "shingles").mapInArrow(starts, "cluster long, node long, component long, shingle long, early boolean")
+    rows = materialize(rows, f"{folder}/starts")
+    shared = rows.groupBy("cluster", "shingle").agg(F.min("node").alias("center"), F.max("early").alias("early"), (F.min("component") < F.max("component")).alias("open"))
+    edges = rows.join(shared.filter("early and open").drop("early"), ["cluster", "shingle"]).select("node", "center")
+    return connected_components(edges, "node", "center").withColumnRenamed("component", "cluster")
+
+
+def _links_within(nodes: DataFrame, lowest: float, percent: int) -> DataFrame:
     """Confirmed links (a, b) that join components within each cluster."""
-    percent = round(100 * threshold)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
-            sets = [np.array(g[6], np.int64) for g in group]
-            sets = [s[np.argsort(s)] for s in sets]
+            sets = [np.sort(g[6]) for g in group]
             sizes = np.array([len(s) for s in sets])
 
             def linked(i: int, js: np.ndarray, sets=sets, sizes=sizes) -> np.ndarray:
-                every = np.concatenate([sets[j] for j in js])
-                place = np.minimum(np.searchsorted(sets[i], every), sizes[i] - 1)
-                shared = np.add.reduceat(sets[i][place] == every, np.cumsum(sizes[js]) - sizes[js], dtype=np.int64)
-                return 100 * shared >= percent * (sizes[i] + sizes[js] - shared)
-
-            yield from _pairs(_compare_strays(group, lowest, linked))
-
-    columns = ["cluster", "block", "node", "component", "signature", "stray", "shingles"]
+                fit = 100 * np.minimum(sizes[i], sizes[js]) >= percent * np.maximum(sizes[i], sizes[js])
+                if fit.any():
+                    js = js[fit]
+                    every = np.concatenate([sets[j] for j in js])
+                    place = np.minimum(np.searchsorted(sets[i], every), sizes[i] - 1)
+                    shared = np.add.reduceat(sets[i][place] == every, np.cumsum(sizes[js]) - sizes[js], dtype=np.int64)
+                    fit[fit] = 100 * shared >= percent * (sizes[i] + sizes[js] - shared)
+                return fit
+
+            yield from _pairs(_compare_blocks(group, lowest, linked))
+
+    columns = ["cluster", "block", "node", "component", "signature", "first", "shingles"]
     return _in_blocks(_open_groups(nodes, "cluster"), "cluster").select(columns).sortWithinPartitions("cluster", "block", "node").mapInArrow(run, "a long, b long")
 
 
@@ -244,8 +323,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     doubtful = materialize(_likely_links(placed, marked, lowest), f"{folder}/doubtful")
     clusters = connected_components(links.union(doubtful)).withColumnRenamed("component", "cluster")
     clustered = clusters.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    whole = clustered.join(marked, "node").join(sets.withColumnRenamed("id", "node"), "node")
-    links = links.union(_links_within(whole, lowest, threshold))
+    mixed = _open_groups(clustered, "cluster").select("cluster", "node", "component")
+    whole = materialize(mixed.join(marked, "node").join(sets.withColumnRenamed("id", "node"), "node"), f"{folder}/clusters")
+    percent = round(100 * threshold)
+    narrowed = whole.drop("cluster").join(_narrowed(whole, percent, folder), "node")
+    links = links.union(_links_within(narrowed, lowest, percent))
 
     groups = classes.join(connected_components(links), "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     rows = sketches.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest"))

@@ -139,6 +139,35 @@ def test_members_of_a_chain_are_linked_through_others(spark):
     assert {r["component_id"] for r in got.collect()} == {0}
 
 
+def test_texts_of_one_template_meet_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_dups, "BLOCK", 16)
+    rows = [(7, i, 0 if i < 40 else i) for i in range(200)]
+    members = spark.createDataFrame(rows, "key long, node long, component long")
+    spread = near_dups._in_blocks(near_dups._open_groups(members, "key"), "key").select("block", "node").collect()
+    held = defaultdict(set)
+    for r in spread:
+        held[r["block"]].add(r["node"])
+    assert max(map(len, held.values())) <= 4 * 16
+    met = {p for nodes in held.values() for p in itertools.combinations(sorted(nodes), 2)}
+    assert met >= {(a, b) for a, b in itertools.combinations(range(200), 2) if b >= 40}
+
+
+def test_filled_in_templates_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_dups, "BLOCK", 16)
+    rng = random.Random(6)
+    fixed = [f"t{k}" for k in range(100)]
+    texts = [" ".join(fixed + [f"f{rng.randrange(60)}x{k}" if i % 2 else f"u{i}x{k}" for k in range(rng.randint(12, 22))]) for i in range(150)]
+    texts += [t + " more" for t in texts[:20]]
+    sets = [set(itertools.pairwise(t.split())) for t in texts]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(group[:], 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    got = by_id(near_dups.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=2))
+    assert 20 < len(set(group)) < 150 and [got[i]["component_id"] for i in range(len(texts))] == group
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(k, k + 1) for k in range(1, 40)] + [(100, k) for k in range(101, 160)] + [(7, 7), (None, 3), (1, 2)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

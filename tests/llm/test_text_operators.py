@@ -251,6 +251,19 @@ def test_each_speaker_becomes_the_assistant(spark):
         assert f"user name={'bob' if r['speaker'] == 'ann' else 'ann'}\n" in r["rendered"]
 
 
+def test_sections_join_to_the_whole_dialogue(spark):
+    # Turns made up for the test: numbers with gaps, and a guest who speaks once.
+    turns = [(0, "system", "be kind <|"), (1, "guest", "é😀")] + [(1000 * k, ("ann", "bob", None)[k % 3], f"<|{k}") for k in range(2, 2100)]
+    rows = [(1, *t) for t in turns] + [(2, 0, "ann", "a"), (2, 1000, "bob", "b"), (2, 2000, "ann", "c")]
+    got = chat.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((r["speaker"], r["n_turns"]) for r in got if r["conv_id"] == 2) == [("ann", 3), ("bob", 3)]
+    for speaker in ("ann", "bob", "guest"):
+        parts = sorted((r for r in got if r["conv_id"] == 1 and r["speaker"] == speaker), key=lambda r: r["section"])
+        whole, spans = chat.render([t[1:] for t in turns], speaker)
+        assert len(parts) == 3 and "".join(r["rendered"] for r in parts) == whole
+        assert [s.asDict() for r in parts for s in r["learned"]] == spans
+
+
 def test_pipeline_stages_take_odd_rows(spark, tmp_path, texts):
     import corpus_pipeline
 

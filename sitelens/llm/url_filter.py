@@ -12,11 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitelens.functions.urls import resolve_url
 from sitelens.llm.components import connected_components
 
 #: One tag that names another address of the same page, and the address in it.
 _TAG = r"(?is)<(?:link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*|meta\b[^>]*\b(?:http-equiv\s*=\s*[\"']?refresh|property\s*=\s*[\"']?og:url)\b[^>]*)>"
-_ADDRESS = r"(?is)(?:href\s*=\s*|content\s*=\s*[\"']?(?:[\d.]+\s*[;,]\s*)?(?:url\s*=\s*)?)[\"']?([a-z][a-z0-9+.-]*://[^\"'\s>]+)"
+_ADDRESS = (
+    r"(?is)(?<![\w-])(?:href\s*=\s*[\"']?\s*|content\s*=\s*[\"']?\s*(?:[\d.]+\s*[;,]\s*|[\d.]+\s+(?=url))?(?:url\s*=\s*[\"']?\s*)?+(?![\d.]+[\s\"'>;,]))"
+    r"([^\"'\s>]+)"
+)
+#: The address that a page's relative ones start from, if it names one.
+_BASE = r"(?is)<base\b[^>]*?\shref\s*=\s*[\"']?\s*([^\"'\s>]+)"
 
 
 def host(url: Column) -> Column:
@@ -39,6 +45,10 @@ def address(url: Column) -> Column:
     return F.when(host(url) != "", F.concat(host(url), F.regexp_replace(path(url), "/$", ""), F.lit("?"), F.array_join(kept, "&")))
 
 
+def _resolved(base: Column, target: Column) -> Column:
+    return F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target).otherwise(resolve_url(base, target))
+
+
 def fitting_rule(host_col: Column, path_col: Column, rules: list[tuple[str, str, str]]) -> Column:
     """The longest (verdict, host, path) rule that fits, as a struct; else null.
 
@@ -68,7 +78,8 @@ def judge_urls(
     ``reason`` ('rule', 'alias' or 'default').
 
     ``redirects`` may add edges (``url``, ``target``).  Canonical links and
-    refreshes are read from ``html_col`` if there is one.  Pages with a null URL
+    refreshes are read from ``html_col`` if there is one.  Relative targets start
+    from the page's URL, in HTML from its base address.  Pages with a null URL
     or without a host have no aliases and are allowed; rows with null or repeated
     ids are judged like others.
     """
@@ -79,10 +90,12 @@ def judge_urls(
     edges = []
     if html_col:
         tags = F.regexp_extract_all(F.col(html_col), F.lit(_TAG), F.lit(0))
-        found = pages.select(F.col(url_col).alias("url"), F.explode(tags).alias("tag"))
-        edges.append(found.select("url", F.regexp_extract("tag", _ADDRESS, 1).alias("target")))
+        base = F.regexp_extract(F.col(html_col), _BASE, 1)
+        found = pages.select(F.col(url_col).alias("url"), base.alias("base"), F.explode(tags).alias("tag"))
+        named = found.select("url", "base", F.regexp_extract("tag", _ADDRESS, 1).alias("target")).filter("target != ''")
+        edges.append(named.select("url", _resolved(_resolved(F.col("url"), F.col("base")), F.col("target")).alias("target")))
     if redirects is not None:
-        edges.append(redirects.select("url", "target"))
+        edges.append(redirects.select("url", _resolved(F.col("url"), F.col("target")).alias("target")))
     blocked = own.filter("fit.verdict = 'block'").select("node").distinct()
     joined = own.withColumn("component", F.col("node"))
     if edges:

@@ -210,6 +210,17 @@ def test_url_rules_and_aliases(spark):
     assert got[4] == got[5] == ("", "", None, "allow") and got[6] == ("c.net", "", None, "allow") and got[7][3] == "allow"
 
 
+def test_relative_aliases_of_blocked_pages(spark):
+    tags = [
+        '<link rel="canonical" href="/es/x">', '<link href=//a.org/es/x rel=canonical>', '<meta http-equiv="refresh" content="0;url=/es/x">', "<meta http-equiv=refresh content=\"3; URL='../es/x'\">",
+        '<base href="/es/"><link rel="canonical" href="x">', '<meta http-equiv="refresh" content="5"/>', '<link rel="canonical" href="/en/y?u=http://a.org/es/x">', None,
+    ]
+    rows = [(-1, "https://a.org/es/x", None), (-2, "https://a.org/es/5", None)] + [(i, f"http://a.org/{i}/p", t) for i, t in enumerate(tags)]
+    moved = spark.createDataFrame([("http://a.org/7/p", "../es/x")], "url string, target string")
+    judged = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), [("block", "a.org", "/es/")], redirects=moved)
+    assert {r["page_id"] for r in judged.collect() if r["verdict"] == "block"} == {-2, -1, 0, 1, 2, 3, 4, 7}
+
+
 def test_text_statistics_equal_plain_counts(docs, texts, empty):
     got = by_id(quality_rules.text_statistics(docs))
     for i, text in enumerate(texts):

@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm import bpe, chat, fingerprints, licenses, near_dups, packing, quality_model, quality_rules, repeats, url_filter
+from sitelens.llm import alignment, bpe, chat, filter_audit, fingerprints, licenses, line_index, near_dups, packing, quality_model, quality_rules, repeats, url_filter
 from sitelens.llm.frames import table
+from sitelens.session import run_dir
 
 URL_RULES = [
     ("allow", "org", "/"),
@@ -113,3 +114,24 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def speaker_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Render every conversation once for each participant as the assistant."""
     return chat.rotate_perspectives(table(spark, tables_dir, "conversations"))
+
+
+def texts_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop lines of ten characters and more that an earlier document has."""
+    docs, folder = table(spark, tables_dir, "documents"), run_dir(spark, "line-index")
+    index = line_index.LineIndex(spark, f"{folder}/index")
+    index.add(docs)
+    cleaned = index.clean(docs, f"{folder}/clean")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def filter_order_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes per source, in every order."""
+    return filter_audit.audit_filters(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align the tokens of a byte-level and a sentencepiece tokenizer in every text."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return alignment.align_documents(table(spark, tables_dir, "documents"), tokenizer_spec(), model)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import permutations
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.llm.frames import join_counted, slices
+from sitelens.llm.repeats import by_share, squeeze, unsqueeze
 from sitelens.session import materialize, run_dir
 
 FILTERS = "ABCDE"
+#: How many shards' words one task numbers.
+SHARDS_PER_RANGE = 4
 COUNTS = ["kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"]
 
 
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(crc32, words), np.uint32, len(words)).astype(np.uint64)
+
+
 def term_matrix(docs: DataFrame, folder: str, text_col: str = "text") -> DataFrame:
     """The document-term matrix of whole texts, in shards of some megabytes of text.
 
@@ -31,6 +39,10 @@ def term_matrix(docs: DataFrame, folder: str, text_col: str = "text") -> DataFra
     entries from ``starts[i]`` to ``starts[i + 1]``: ``terms``, numbers of words
     that are the same in all shards, and ``counts``.  Words are runs of characters
     other than ASCII white space.  Intermediate tables go to ``folder``.
+
+    Shards number their own words in order of a hash.  Ranges of hashes get their
+    numbers for all shards together, so a frequent word comes once a shard and not
+    once a document, and a shard reads its answers in its own order.
     """
     carried = [c for c in docs.columns if c != text_col]
     rows = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.struct(*carried).alias("document"))
@@ -50,31 +62,46 @@ def term_matrix(docs: DataFrame, folder: str, text_col: str = "text") -> DataFra
                     starts.append(starts[-1] + len(held))
                     terms.append(held)
                     counts.append(times.astype(np.int32))
-                lists = [pa.array(starts, pa.int32()), pa.array(np.concatenate(terms)), pa.array(np.concatenate(counts)), pa.array(list(numbers), pa.binary())]
-                whole = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (part.column(1), *lists)]
-                yield pa.record_batch([pa.array([shard]), *whole], names=["shard", "documents", "starts", "terms", "counts", "words"])
+                words = list(numbers)
+                order = np.argsort(_hashes(words), kind="stable")
+                place = np.empty(len(words), np.int32)
+                place[order] = np.arange(len(words))
+                own = b" ".join(words[k] for k in order.tolist())
+                binary = [squeeze(place[np.concatenate(terms)]), squeeze(np.concatenate(counts)), pa.compress(own, codec="zstd", asbytes=True)]
+                lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (part.column(1), pa.array(starts, pa.int32()))]
+                columns = [pa.array([shard]), *lists, *(pa.array([x], pa.binary()) for x in binary), pa.array([len(own)])]
+                yield pa.record_batch(columns, names=["shard", "documents", "starts", "terms", "counts", "words", "size"])
                 shard += 1
 
-    schema = f"shard long, documents array<{kind}>, starts array<int>, terms array<int>, counts array<int>, words array<binary>"
+    schema = f"shard long, documents array<{kind}>, starts array<int>, terms binary, counts binary, words binary, size long"
     local = materialize(rows.mapInArrow(encode, schema), f"{folder}/shards")
+    ranges = local.count() // SHARDS_PER_RANGE + 1
 
-    # A frequent word comes once a shard, not once a document.  Words are ranked within
-    # as many ranges of hashes as there are shards, so no range grows with the corpus.
-    words = local.select("shard", F.posexplode("words").alias("place", "word"))
-    ranges = words.withColumn("range", F.pmod(F.xxhash64("word"), F.lit(max(1, local.count()))))
-    numbered = ranges.select("shard", "place", (F.shiftleft("range", 32) + F.expr("dense_rank() over (partition by range order by word)")).alias("number"))
-    dictionary = numbered.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("place", "number")))["number"].alias("numbers"))
-
-    def translate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(batch.num_rows):
-                row = batch.slice(k, 1)
-                numbers, terms = row.column("numbers").flatten(), row.column("terms").flatten()
-                terms = pa.ListArray.from_arrays(pa.array([0, len(terms)], pa.int32()), numbers.take(terms).cast(pa.int64()))
-                yield pa.record_batch([row.column("shard"), row.column("documents"), row.column("starts"), terms, row.column("counts")], names=["shard", "documents", "starts", "terms", "counts"])
-
-    joined = local.drop("words").join(dictionary, "shard", "left")
-    return joined.mapInArrow(translate, f"shard long, documents array<{kind}>, starts array<int>, terms array<long>, counts array<int>")
+            for row in batch.to_pylist():
+                words = pa.decompress(row["words"], decompressed_size=row["size"], codec="zstd", asbytes=True).split()
+                dealt = [(r, row["shard"], b" ".join(words[a:b])) for r, a, b in by_share((_hashes(words) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64))]
+                yield pa.record_batch([pa.array([d[k] for d in dealt], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.binary()))], names=["range", "shard", "words"])
+
+    def number(rows: pa.Table) -> pa.Table:
+        numbers: dict[bytes, int] = {}
+        told = [np.array([numbers.setdefault(w, len(numbers)) for w in words.as_py().split()], np.int32) for words in rows.column("words")]
+        return pa.table({"shard": rows.column("shard"), "range": rows.column("range"), "size": pa.array(map(len, told), pa.int64()), "numbers": pa.array(map(squeeze, told), pa.binary())})
+
+    def translate(own: pa.Table, answers: pa.Table) -> pa.Table:
+        told = sorted(answers.to_pylist(), key=lambda r: r["range"])
+        numbers = np.concatenate([np.zeros(0, np.int64), *((r["range"] << 32) + unsqueeze(r["numbers"], r["size"], np.int32).astype(np.int64) for r in told)])
+        size = own.column("starts")[0].values[-1].as_py()
+        terms, counts = (unsqueeze(own.column(c)[0].as_py(), size, np.int32) for c in ("terms", "counts"))
+        lists = {"terms": pa.array([numbers[terms]]), "counts": pa.array([counts])}
+        return pa.table({c: own.column(c) for c in ("shard", "documents", "starts")} | lists)
+
+    dealt = local.select("shard", "words", "size").mapInArrow(deal, "range long, shard long, words binary")
+    answers = dealt.groupBy("range").applyInArrow(number, "shard long, range long, size long, numbers binary")
+    return local.drop("words", "size").groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(
+        translate, f"shard long, documents array<{kind}>, starts array<int>, terms array<long>, counts array<int>"
+    )
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:

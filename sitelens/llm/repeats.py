@@ -127,8 +127,8 @@ def distinct_anchors(hashed: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray,
 
 def by_share(shares: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """Each share in ascending ``shares`` with where it begins and ends."""
-    begin = np.flatnonzero(np.append(True, shares[1:] != shares[:-1])) if len(shares) else []
-    for a, b in zip(begin, [*begin[1:], len(shares)], strict=True):
+    begin = np.flatnonzero(np.append(True, shares[1:] != shares[:-1])) if len(shares) else np.zeros(0, np.int64)
+    for a, b in zip(begin, np.append(begin, len(shares))[1:], strict=True):
         yield int(shares[a]), int(a), int(b)
 
 

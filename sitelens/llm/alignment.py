@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,14 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.llm.bpe import PIECES, TextEncoder, Vocabulary
+from sitelens.llm.bpe import PIECES, Vocabulary
 from sitelens.llm.frames import join_counted, slices
 from sitelens.session import materialize, run_dir
 
 #: Remembered windows per task; beyond this many, the memory starts anew.
-WINDOWS = 200_000
+WINDOWS = 100_000
+#: Text that is aligned at a time.
+BLOCK_BYTES = 2 << 20
 
 
 class TokenBytes:
@@ -37,13 +40,11 @@ class TokenBytes:
         self.spaced = np.array([t.startswith(b" ") for t in self.texts], bool)
 
 
-def byte_level(spec: str) -> tuple[TokenBytes, TextEncoder]:
-    """Tokens and encoder of a byte-level tokenizer file; strings of special
-    tokens are plain text."""
+def byte_level(spec: str) -> tuple[TokenBytes, tiktoken.Encoding]:
+    """Tokens and encoder of a byte-level tokenizer file."""
     vocabulary = Vocabulary(spec)
     pattern = PIECES.pattern.replace(r"\p{White_Space}", r"\s").replace(r"\P{White_Space}", r"\S")
-    coder = tiktoken.Encoding("documents", pat_str=pattern, mergeable_ranks=vocabulary.ids, special_tokens={})
-    return TokenBytes(vocabulary.tokens), TextEncoder({}, lambda word: np.array(coder.encode_ordinary(word), "<u4").tobytes())
+    return TokenBytes(vocabulary.tokens), tiktoken.Encoding("documents", pat_str=pattern, mergeable_ranks=vocabulary.ids, special_tokens={})
 
 
 def pieces(model: bytes) -> tuple[TokenBytes, sentencepiece.SentencePieceProcessor]:
@@ -56,39 +57,27 @@ def pieces(model: bytes) -> tuple[TokenBytes, sentencepiece.SentencePieceProcess
     return TokenBytes(tokens), coder
 
 
-def align_window(a: list[int], b: list[int], size_a: np.ndarray, size_b: np.ndarray) -> tuple[bytes, str, int]:
-    """Align two lists of token ids that cover the same bytes.
+def _between(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All positions from each start to its end, one range after another."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
-    Returns the pairs of overlapping tokens (packed, a before b), the groups between
-    shared ends as text, and their number.
-    """
-    links, groups = [], []
-    i = j = from_i = from_j = 0
-    end_a, end_b = size_a[a[0]], size_b[b[0]]
-    while True:
-        links.append(a[i] << 32 | b[j])
-        if end_a == end_b:
-            groups.append(",".join(map(str, a[from_i : i + 1])) + "|" + ",".join(map(str, b[from_j : j + 1])))
-            i, j = i + 1, j + 1
-            if i == len(a):
-                return np.array(links, np.int64).tobytes(), ";".join(groups), len(groups)
-            from_i, from_j = i, j
-            end_a, end_b = end_a + size_a[a[i]], end_b + size_b[b[j]]
-        elif end_a < end_b:
-            i += 1
-            end_a += size_a[a[i]]
-        else:
-            j += 1
-            end_b += size_b[b[j]]
+
+def _borders(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """At which bytes tokens end, given the ends of both kinds."""
+    ends = np.zeros((2, a[-1] + 1 if len(a) else 1), bool)
+    ends[0, a], ends[1, b] = True, True
+    return ends[0], ends[1]
 
 
 class Aligner:
     """Aligns the tokens of texts, remembering windows by their ids."""
 
     def __init__(self, spec: str, model: bytes):
-        self.a, self.encoder = byte_level(spec)
-        self.b, self.coder = pieces(model)
-        self.size_a, self.size_b = self.a.sizes.tolist(), self.b.sizes.tolist()
+        self.a, self.coder_a = byte_level(spec)
+        self.b, self.coder_b = pieces(model)
+        # An id as text with what follows it: another token of the group, or its end.
+        self.written = [f"{i}{mark}" for tokens, end in ((self.a, "|"), (self.b, ";")) for i in range(len(tokens.texts)) for mark in (",", end)]
         self.forget()
 
     def forget(self) -> None:
@@ -96,43 +85,65 @@ class Aligner:
         self.numbers: dict[tuple[bytes, bytes], int] = {}
         self.links: list[bytes] = []
         self.groups: list[str] = []
-        self.n_groups: list[int] = []
-
-    def tokens(self, text: str) -> tuple[bytes, np.ndarray] | None:
-        """Ids by both tokenizers, or None where one does not give the text back."""
-        if not text:
-            return None
-        data = b" " + text.encode()
-        a, b = self.encoder.encode(" " + text), self.coder.encode(text, num_threads=1)
-        same = b"".join(map(self.b.texts.__getitem__, b)) == data and b"".join(map(self.a.texts.__getitem__, memoryview(a).cast("I"))) == data
-        return (a, np.array(b, np.uint32)) if same else None
-
-    def windows(self, raw_a: bytes, b: np.ndarray) -> list[int]:
-        """The numbers of a text's windows; new ones are aligned."""
-        a, raw_b = np.frombuffer(raw_a, np.uint32), b.tobytes()
+
+    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids by both tokenizers; none where the second does not give the text
+        back.  The first one works on bytes and loses nothing."""
+        b = self.coder_b.encode(text, num_threads=1) if text else []
+        if not b or b"".join(map(self.b.texts.__getitem__, b)) != b" " + text.encode():
+            return np.zeros(0, np.uint32), np.zeros(0, np.uint32)
+        return self.coder_a.encode_to_numpy(" " + text), np.array(b, np.uint32)
+
+    def learn(self, a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray) -> None:
+        """Align new windows, given their tokens one after another and how many of
+        them each window has.
+
+        Adds for each window the pairs of overlapping tokens (a in the upper half)
+        and its groups as text, each ended by a semicolon.
+        """
+        ends_a, ends_b = np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b])
+        border_a, border_b = _borders(ends_a, ends_b)
+        # Between two borders of any kind lies one token of each: a link.
+        ends = np.flatnonzero(border_a | border_b)
+        done_a, done_b, done = np.cumsum(border_a), np.cumsum(border_b), np.cumsum(border_a & border_b)
+        links = (a[done_a[ends - 1]].astype(np.int64) << 32 | b[done_b[ends - 1]]).tobytes()
+        upto = 8 * np.searchsorted(ends, ends_a[np.cumsum(sizes_a) - 1], "right")
+        # Tokens by group, those of a first.
+        order = np.argsort(np.concatenate([2 * done[ends_a - 1], 2 * done[ends_b - 1] + 1]), kind="stable")
+        codes = np.concatenate([2 * a.astype(np.int64) + border_b[ends_a], 2 * (b.astype(np.int64) + len(self.a.texts)) + border_a[ends_b]])
+        texts = [*map(self.written.__getitem__, codes[order].tolist())]
+        at = link = 0
+        for next_at, next_link in zip(np.cumsum(sizes_a + sizes_b).tolist(), upto.tolist(), strict=True):
+            self.groups.append("".join(texts[at:next_at]))
+            self.links.append(links[link:next_link])
+            at, link = next_at, next_link
+
+    def windows(self, a: np.ndarray, b: np.ndarray) -> tuple[list[int], np.ndarray, np.ndarray]:
+        """The numbers of the windows of whole texts, given all their tokens; after
+        which tokens of a these begin, and after which of them both have a border."""
         ends_a, ends_b = np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b])
-        # Tokens before which both have a border, and which both mark with a space.
-        at = np.searchsorted(ends_a, ends_b[:-1])
-        shared = np.flatnonzero((ends_a[at] == ends_b[:-1]) & self.b.spaced[b[1:]])
-        shared = shared[self.a.spaced[a[at[shared] + 1]]]
-        cuts_a = [0, *(4 * (at[shared] + 1)).tolist(), len(raw_a)]
-        cuts_b = [0, *(4 * (shared + 1)).tolist(), len(raw_b)]
-        found, numbers = [], self.numbers
-        for from_a, to_a, from_b, to_b in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:], strict=False):
-            key = raw_a[from_a:to_a], raw_b[from_b:to_b]
-            number = numbers.get(key)
-            if number is None:
-                number = numbers[key] = len(numbers)
-                ids = (np.frombuffer(k, np.uint32).tolist() for k in key)
-                for held, value in zip((self.links, self.groups, self.n_groups), align_window(*ids, self.size_a, self.size_b), strict=True):
-                    held.append(value)
+        border_a, border_b = _borders(ends_a, ends_b)
+        shared_a, shared_b = np.flatnonzero(border_b[ends_a]) + 1, np.flatnonzero(border_a[ends_b]) + 1
+        anchors = np.flatnonzero(self.a.spaced[a[shared_a[:-1]]] & self.b.spaced[b[shared_b[:-1]]])
+        cuts_a, cuts_b = (np.concatenate([[0], s[anchors], s[-1:]]) for s in (shared_a, shared_b))
+        raw_a, raw_b, numbers = a.tobytes(), b.tobytes(), self.numbers
+        found, new, known = [], [], len(numbers)
+        at_a, at_b = (4 * cuts_a).tolist(), (4 * cuts_b).tolist()
+        for k, key in enumerate(zip(map(raw_a.__getitem__, map(slice, at_a, at_a[1:])), map(raw_b.__getitem__, map(slice, at_b, at_b[1:])), strict=True)):
+            number = numbers.setdefault(key, known)
+            if number == known:
+                known += 1
+                new.append(k)
             found.append(number)
-        return found
+        if new:
+            new = np.array(new)
+            spans = [(c[new], c[new + 1]) for c in (cuts_a, cuts_b)]
+            self.learn(*(x[_between(*s)] for x, s in zip((a, b), spans, strict=True)), *(high - low for low, high in spans))
+        return found, cuts_a[:-1], shared_a
 
 
-def _list(values, kind) -> pa.ListArray:
+def _list(values: pa.Array) -> pa.ListArray:
     """One row that is the whole list."""
-    values = values if isinstance(values, pa.Array) else pa.array(values, kind)
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
@@ -160,28 +171,27 @@ def align_documents(docs: DataFrame, spec: str, model: bytes, id_col: str = "doc
         aligner = Aligner(*shared.value)
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in slices(batch, 1):
+            for part in slices(batch, 1, BLOCK_BYTES):
                 if len(aligner.numbers) > WINDOWS:
                     aligner.forget()
-                rows, starts, held = [], [0], []
-                for text in part.column(1):
-                    tokens = aligner.tokens(text.as_py())
-                    windows = aligner.windows(*tokens) if tokens else []
-                    digest = sha256(";".join(map(aligner.groups.__getitem__, windows)).encode()).hexdigest() if tokens else ""
-                    rows.append((len(tokens[0]) // 4 if tokens else 0, len(tokens[1]) if tokens else 0, sum(map(aligner.n_groups.__getitem__, windows)), digest))
-                    held.append(np.array(windows, np.int32))
-                    starts.append(starts[-1] + len(windows))
-                used, windows, times = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
+                tokens = [aligner.tokens(text.as_py()) for text in part.column(1)]
+                n_a, n_b = (np.array([len(t[k]) for t in tokens], np.int64) for k in (0, 1))
+                ends = np.append(0, np.cumsum(n_a))
+                a, b = (np.concatenate([t[k] for t in tokens]) for k in (0, 1))
+                found, begin, shared_ends = aligner.windows(a, b) if len(a) else ([], ends[:0], ends[:0])
+                starts = np.searchsorted(begin, ends)
+                n_groups = np.diff(np.searchsorted(shared_ends, ends, "right"))
+                texts = ["".join(map(aligner.groups.__getitem__, found[i:j]))[:-1] for i, j in pairwise(starts.tolist())]
+                digests = [sha256(t.encode()).hexdigest() if t else "" for t in texts]
+                used, windows, times = np.unique(np.array(found, np.int32), return_inverse=True, return_counts=True)
                 links = [aligner.links[w] for w in used.tolist()]
                 sizes = np.array([len(x) // 8 for x in links], np.int64)
                 pairs, links = np.unique(np.frombuffer(b"".join(links), np.int64), return_inverse=True)
                 n = np.bincount(links, np.repeat(times, sizes), len(pairs)).astype(np.int64)
-                n_links = np.diff(np.append(0, np.cumsum(sizes[windows]))[starts])
-                n_a, n_b, n_groups, digests = zip(*rows, strict=True)
                 pair = pa.StructArray.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
-                lists = [part.column(0), *(pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups, n_links)), pa.array(digests)]
-                numbers = [pa.array(x.astype(np.int32)) for x in (np.array(starts), windows, sizes, links)]
-                yield pa.record_batch([pa.array([block]), *(_list(x, None) for x in (*lists, *numbers, pair))], names=names)
+                lists = [part.column(0), *map(pa.array, (n_a, n_b, n_groups, n_a + n_b - n_groups)), pa.array(digests, pa.string())]
+                numbers = [pa.array(x.astype(np.int32)) for x in (starts, windows, sizes, links)]
+                yield pa.record_batch([pa.array([block]), *map(_list, (*lists, *numbers, pair))], names=names)
                 block += 1
 
     names = ["block", "ids", *figures, "digests", "starts", "windows", "sizes", "links", "pairs"]

@@ -66,7 +66,7 @@ class CuckooFilter:
         their other buckets.
         """
         marks, bucket = self._marks(hashes)
-        for turn in range(1000):
+        for turn in range(200):
             if not len(marks):
                 return
             order = np.argsort(bucket, kind="stable")

@@ -25,9 +25,9 @@ from sitelens.llm.frames import join_counted, slices
 from sitelens.session import materialize, run_dir
 
 #: Remembered windows per task; beyond this many, the memory starts anew.
-WINDOWS = 100_000
+WINDOWS = 50_000
 #: Text that is aligned at a time.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 
 class TokenBytes:

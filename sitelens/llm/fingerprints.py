@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 #: Orderings, each worth 16 bits of the fingerprint, and levels of parsing.
 PARTS = 64
 LEVELS = 2
+#: Texts of one range of ids, in which each finds the next one.
+RANGE_BYTES = 32 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _draw = np.random.default_rng(20).integers(0, 2**32, (2, PARTS), np.uint64)
@@ -105,7 +107,7 @@ def fingerprints(texts: list[bytes]) -> np.ndarray:
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Share of equal parts, less what chance alone makes equal."""
+    """Share of equal parts.  Chance makes one part in 65,536 equal."""
     return (a == b).mean(axis=1)
 
 
@@ -144,24 +146,30 @@ def map_with_next(docs: DataFrame, run, schema: str, id_col: str = "doc_id", tex
     text of the next document in descending order of the id; after the last comes
     the first.
 
-    Ids are split into ranges at quantiles, and the first document of each range
-    also goes to the range before it, so that texts are shuffled once and no task
-    holds more than its range.  Of repeated ids, the smaller text comes first;
-    rows without an id have a null ``next_text``.
+    Ids are split into ranges near quantiles, as many as keep a range to some
+    megabytes, and the greatest document of each range also goes to the range after
+    it, so that texts are shuffled once and no task holds more than its range.  Of
+    repeated ids, the smaller text comes first; rows without an id have a null
+    ``next_text``.
     """
-    spark = docs.sparkSession
-    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    count = max(size // RANGE_BYTES + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     wanted = [(i + 1) / count for i in range(count)]
-    tops = sorted(set(rows.filter("id is not null").agg(F.percentile_approx("id", wanted, 10_000)).first()[0] or []))
+    limits = np.array(sorted(set(rows.filter("id is not null").agg(F.percentile_approx("id", wanted, 10 * count)).first()[0] or [])), np.int64)
+
+    @F.pandas_udf("int")
+    def near(ids):
+        # Quantiles are not exact for large ids; the last range takes all that is above.
+        return ids.__class__(np.minimum(np.searchsorted(limits, ids.to_numpy()), len(limits) - 1).astype("int32"))
+
+    greatest = rows.filter("id is not null").groupBy(near("id").alias("near")).agg(F.max("id")).toArrow() if len(limits) else ()
+    tops = np.sort(np.array(greatest[1], np.int64)) if len(limits) else limits
 
     @F.pandas_udf("array<int>")
     def ranges(ids):
-        found = np.searchsorted(tops, ids.fillna(-1).astype("int64"))
-        return ids.__class__([
-            [] if missing else [r, (r + 1) % len(tops)] if tops[r] == i else [r]
-            for i, r, missing in zip(ids, found, ids.isna(), strict=True)
-        ])
+        found = np.searchsorted(tops, ids.to_numpy())
+        return ids.__class__([[r, (r + 1) % len(tops)] if tops[r] == i else [r] for i, r in zip(ids, found, strict=True)])
 
     placed = rows.filter("id is not null").select("id", "text", F.posexplode(ranges("id")).alias("lent", "range"))
     ordered = placed.repartition(count, "range").sortWithinPartitions("range", "lent", F.desc("id"), "text")

@@ -186,6 +186,22 @@ def test_fingerprints_follow_texts_and_edits(docs, texts, empty):
     assert None in got and fingerprints.compare_with_edits(empty).count() == 0
 
 
+def test_large_ids_keep_their_successors(spark):
+    texts = {(i * 0x9E3779B97F4A7C15 + 12345) % 2**64 - 2**63: f"text {i}" for i in range(2000)}
+    got = by_id(fingerprints.compare_with_edits(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    order = sorted(texts, reverse=True)
+    halves = {i: len(texts[i]) // 2 for i in order}
+    assert {i: r["edited"] for i, r in got.items()} == {
+        i: texts[i][: len(texts[i]) - halves[i]] + texts[n][: halves[i]] for i, n in zip(order, [*order[1:], order[0]], strict=True)
+    }
+
+
+def test_short_common_parts_stay(spark):
+    rows = [(i, f"{i} has its own beginning and then " + "the same forty-five bytes, no more than these." + f" But {i} ends alone.") for i in range(2)]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["n_removed"], r["kept"].decode()) for r in got) == [(i, 0, t) for i, t in rows]
+
+
 def test_license_places_tags_and_expressions(spark, empty):
     rows = [(0, "CC-BY, cc by. General public\nLICENSE"), (1, "SPDX-License-Identifier: (MIT OR GPL-2.0-only) AND Apache-2.0"), (2, None), (3, "xcc by")]
     got = by_id(licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")))

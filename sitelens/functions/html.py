@@ -239,6 +239,33 @@ def extract_text(html: str) -> tuple[str, str]:
     return title, text
 
 
+class _ReadableScanner(_TextScanner):
+    """Title and body text without the contents of scripts and styles."""
+
+    unread = False
+
+    def handle_starttag(self, tag, attrs):
+        super().handle_starttag(tag, attrs)
+        self.unread = tag in ("script", "style")
+
+    def handle_endtag(self, tag):
+        super().handle_endtag(tag)
+        self.unread = False
+
+    def handle_data(self, data):
+        if not self.unread:
+            super().handle_data(data)
+
+
+def extract_readable(html: str) -> tuple[str, str]:
+    """Title and body text that a reader sees, with a line feed wherever a tag or
+    comment stood, so that words on both sides stay apart."""
+    scanner = _ReadableScanner()
+    scanner.feed(html)
+    scanner.close()
+    return "\n".join(scanner.title or ()), "\n".join(scanner.body)
+
+
 def extract_text_in(html: str, tag: str, cls: str | None = None) -> tuple[str, str]:
     """``(title, text)`` with the text of the first ``tag`` element (of class
     ``cls``) instead of the whole body, normalised as in ``extract_text``;

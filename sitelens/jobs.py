@@ -17,11 +17,13 @@ from sitelens.operators import analytics as an
 from sitelens.operators import catalog as ct
 from sitelens.operators import crawl as cr
 from sitelens.operators import links as lk
+from sitelens.operators import rank as rk
 from sitelens.operators import offline as of
 from sitelens.operators import responses as rs
+from sitelens.operators import search as se
 from sitelens.operators import tree as tr
 from sitelens.operators.snapshots import snapshot_changes
-from sitelens.plans import runs
+from sitelens.plans import crawling, runs, saved_copies
 from sitelens.plans.crawl_graph import CrawlGraph
 from sitelens.session import run_dir
 from sitelens.sources import catalog_json as cj
@@ -93,6 +95,10 @@ def external_link_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lk.external_link_hosts(g.edges, g.crawl_hosts)
 
 
+def search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return se.search_index(Tables(spark, tables_dir).captures, run_dir(spark, "search-index"))
+
+
 # Site analytics ------------------------------------------------------------
 
 
@@ -176,6 +182,11 @@ def approx_inlink_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.approx_inlink_quantiles(_graph(spark, tables_dir).scoped)
 
 
+def link_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    return rk.link_rank(rk.page_graph(g.pages, g.scoped, g.inventory), run_dir(spark, "link-rank"))
+
+
 # Traversal and trees -------------------------------------------------------
 
 
@@ -327,6 +338,17 @@ def crawl_graph_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.build_crawl_graph(spark, tables_dir, run_dir(spark, "crawl-graph"))
 
 
+def site_crawl(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    t, folder = Tables(spark, tables_dir), state_dir or run_dir(spark, "site-crawl")
+    network = crawling.RecordedNetwork(t.captures, t.responses, f"{folder}/network")
+    return crawling.SiteCrawl(network, t.crawl_hosts, t.ignore_rules, folder).run()
+
+
+def crawl_resume(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return crawling.resume_crawl(t.captures, t.responses, t.crawl_hosts, t.ignore_rules, t.snapshot_urls, state_dir or run_dir(spark, "crawl-resume"))
+
+
 def crawl_site_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.crawl_site_summary(spark, tables_dir, run_dir(spark, "site-summary"))
 
@@ -339,6 +361,11 @@ def offline_article_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.offline_article_copy(spark, tables_dir, run_dir(spark, "offline-articles"))
 
 
+def article_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, folder = Tables(spark, tables_dir), run_dir(spark, "article-refresh")
+    return saved_copies.refresh_articles(ct.article_catalog(t.captures), t.captures, t.saved_files, f"{folder}/site", folder)
+
+
 def module_archive_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.module_archive_refresh(spark, tables_dir, run_dir(spark, "archive-refresh"))
 

@@ -34,6 +34,17 @@ def _write(df: DataFrame, folder: str, name: str) -> DataFrame:
 # Crawl ------------------------------------------------------------------------
 
 
+def write_relations(g: CrawlGraph, out: str) -> DataFrame:
+    """Write the five relations of a crawl graph under ``out``; returns the
+    inventory (``urls``)."""
+    inventory = _write(g.inventory, out, "urls")
+    _write(g.adjacency, out, "adjacency")
+    _write(g.redirects.filter(F.col("hops") > 0), out, "redirects")
+    _write(g.broken, out, "errors")
+    _write(g.ignored, out, "ignored")
+    return inventory
+
+
 def build_crawl_graph(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """The whole crawl job.
 
@@ -44,12 +55,7 @@ def build_crawl_graph(spark: SparkSession, tables_dir: str, out: str) -> DataFra
     the inventory.
     """
     g = CrawlGraph.from_dir(spark, tables_dir, persist=False).persist_to(os.path.join(out, "_shared"))
-    inventory = _write(g.inventory, out, "urls")
-    _write(g.adjacency, out, "adjacency")
-    _write(g.redirects.filter(F.col("hops") > 0), out, "redirects")
-    _write(g.broken, out, "errors")
-    _write(g.ignored, out, "ignored")
-    return inventory
+    return write_relations(g, out)
 
 
 def site_summary(g: CrawlGraph) -> DataFrame:

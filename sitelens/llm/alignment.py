@@ -20,8 +20,9 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitelens.functions.joins import join_counted
 from sitelens.llm.bpe import PIECES, Vocabulary
-from sitelens.llm.frames import join_counted, slices
+from sitelens.llm.frames import slices
 from sitelens.session import materialize, run_dir
 
 #: Remembered windows per task; beyond this many, the memory starts anew.

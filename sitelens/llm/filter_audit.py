@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.llm.frames import join_counted, slices
+from sitelens.functions.joins import join_counted
+from sitelens.llm.frames import slices
 from sitelens.llm.repeats import by_share, squeeze, unsqueeze
 from sitelens.session import materialize, run_dir
 

@@ -197,7 +197,8 @@ def test_large_ids_keep_their_successors(spark):
 
 
 def test_short_common_parts_stay(spark):
-    rows = [(i, f"{i} has its own beginning and then " + "the same forty-five bytes, no more than these." + f" But {i} ends alone.") for i in range(2)]
+    common = "the same forty-five bytes, no more than these"
+    rows = [(0, f"Alder and birch before {common}; cedar after"), (1, f"Dogwood, elm and fir: {common} - ginkgo")]
     got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"], r["n_removed"], r["kept"].decode()) for r in got) == [(i, 0, t) for i, t in rows]
 

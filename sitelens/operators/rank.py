@@ -44,21 +44,17 @@ def link_rank(graph: DataFrame, folder: str, damping: float = 0.85, tolerance: f
     move.  Every round writes its ranks to ``folder``.
     """
     graph = materialize(graph, f"{folder}/graph")
-    nodes = graph.select("site", "url", "n")
-    ranks = graph.select("site", "url", (1 / F.col("n")).alias("rank"))
+    links = graph.filter("targets is not null").select("site", "url", "targets")
+    ranks = graph.select("site", "url", "n", F.col("targets").isNull().alias("ends"), (1 / F.col("n")).alias("rank"))
     for number in range(rounds):
-        dealt = ranks.join(graph.select("site", "url", "targets"), ["site", "url"])
-        # Rank of pages without links goes to the site as a whole: a null url.
-        shares = dealt.select("site", F.explode_outer("targets").alias("url"), (F.col("rank") / F.greatest(F.size("targets"), F.lit(1))).alias("share"))
-        sums = shares.groupBy("site", "url").agg(F.sum("share").alias("share"))
-        sums = materialize(sums, f"{folder}/shares/{number}")
-        common = sums.filter("url is null").select("site", F.col("share").alias("common"))
-        moved = nodes.join(ranks, ["site", "url"]).join(sums.filter("url is not null"), ["site", "url"], "left").join(common, "site", "left")
+        dealt = ranks.join(links, ["site", "url"]).select("site", F.explode("targets").alias("url"), (F.col("rank") / F.size("targets")).alias("share"))
+        shares = dealt.groupBy("site", "url").agg(F.sum("share").alias("share"))
+        common = ranks.filter("ends").groupBy("site").agg(F.sum("rank").alias("common"))
+        moved = ranks.join(shares, ["site", "url"], "left").join(common, "site", "left")
         new = (1 - damping + damping * F.coalesce("common", F.lit(0.0))) / F.col("n") + damping * F.coalesce("share", F.lit(0.0))
-        ranks = materialize(moved.select("site", "url", new.alias("rank"), F.abs(new - F.col("rank")).alias("change")), f"{folder}/ranks/{number}")
+        ranks = materialize(moved.select("site", "url", "n", "ends", new.alias("rank"), F.abs(new - F.col("rank")).alias("change")), f"{folder}/ranks/{number}")
         error = F.sum("change") * damping / (1 - damping) / F.min("rank")
         worst = ranks.groupBy("site").agg(error.alias("error")).agg(F.max("error")).first()[0]
-        ranks = ranks.drop("change")
         if worst is None or worst <= tolerance:
             break
-    return graph.select("site", "url", "inlinks").join(ranks, ["site", "url"])
+    return graph.select("site", "url", "inlinks").join(ranks.select("site", "url", "rank"), ["site", "url"])

@@ -21,7 +21,7 @@ from sitelens.streaming.state import VersionedTable
 class RecordedNetwork:
     """Answers requests from recorded captures and responses.
 
-    A live crawl passes an object with the same three methods.
+    A live crawl passes an object with the same methods.
     """
 
     def __init__(self, captures: DataFrame, responses: DataFrame, folder: str):
@@ -44,12 +44,14 @@ class RecordedNetwork:
         found = self.index.join(requests, ["site", "url"], "left_semi").select("capture_id")
         return self.captures.join(found, "capture_id", "left_semi").select(self.captures.columns)
 
-    def head(self, urls: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Follow the redirects of (site, url) rows: the resolved chains, and the
-        answers to all requests made on the way."""
-        resolved = rs.resolve_redirects(urls, heads=self.heads)
-        made = resolved.select(F.explode(F.array(*[f"_req{i}" for i in range(1, rs.MAX_REQUESTS + 1)])).alias("url")).distinct()
-        return resolved, self.answers.join(made, "url", "left_semi").select(self.answers.columns)
+    def follow(self, urls: DataFrame) -> DataFrame:
+        """Request (site, url) rows by HEAD and follow their redirects."""
+        return rs.resolve_redirects(urls, heads=self.heads)
+
+    def responses(self, chains: DataFrame) -> DataFrame:
+        """The answers to all requests that were made for ``chains``."""
+        made = chains.select(F.explode(F.array(*[f"_req{i}" for i in range(1, rs.MAX_REQUESTS + 1)])).alias("url")).distinct()
+        return self.answers.join(made, "url", "left_semi").select(self.answers.columns)
 
 
 class SiteCrawl:
@@ -76,7 +78,7 @@ class SiteCrawl:
         """``site``, ``url`` and ``final_url`` of the next round's requests."""
         if not self.rounds:
             return self.network.seeds().select("site", "url", F.col("url").alias("final_url"))
-        html = self._stored("targets").filter(F.col("content_type") == cr.HTML).select("site", "url", F.col("real_url").alias("final_url"))
+        html = rs.url_classification(self._stored("chains")).filter(F.col("content_type") == cr.HTML).select("site", "url", F.col("real_url").alias("final_url"))
         return html.join(self._stored("requests"), ["site", "url"], "left_anti")
 
     def step(self) -> bool:
@@ -93,10 +95,9 @@ class SiteCrawl:
         edges = materialize(edges, f"{self.folder}/edges/{number}")
         new = edges.select("site", "url").distinct()
         if self.rounds:
-            new = new.join(self._stored("targets"), ["site", "url"], "left_anti")
-        resolved, answers = self.network.head(materialize(new, f"{self.folder}/new/{number}"))
-        materialize(answers, f"{self.folder}/responses/{number}")
-        materialize(rs.url_classification(resolved), f"{self.folder}/targets/{number}")
+            new = new.join(self._stored("chains"), ["site", "url"], "left_anti")
+        chains = materialize(self.network.follow(new), f"{self.folder}/chains/{number}")
+        materialize(self.network.responses(chains), f"{self.folder}/responses/{number}")
         pages = self._stored("captures", number).select("site", F.col("url").alias("final_url"), "capture_id")
         links = self._stored("edges", number).groupBy("site", F.col("page_url").alias("final_url")).agg(F.count("*").alias("links"))
         requests = wanted.join(pages, ["site", "final_url"], "left").join(links, ["site", "final_url"], "left")

@@ -20,7 +20,6 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.functions.joins import join_counted
 from sitelens.llm.bpe import PIECES, Vocabulary
 from sitelens.llm.frames import slices
 from sitelens.session import materialize, run_dir
@@ -143,6 +142,12 @@ class Aligner:
         return found, cuts_a[:-1], shared_a
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and for each value which of them it is."""
+    coded = pa.array(values).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy()
+
+
 def _list(values: pa.Array) -> pa.ListArray:
     """One row that is the whole list."""
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
@@ -184,11 +189,12 @@ def align_documents(docs: DataFrame, spec: str, model: bytes, id_col: str = "doc
                 n_groups = np.diff(np.searchsorted(shared_ends, ends, "right"))
                 texts = ["".join(map(aligner.groups.__getitem__, found[i:j]))[:-1] for i, j in pairwise(starts.tolist())]
                 digests = [sha256(t.encode()).hexdigest() if t else "" for t in texts]
-                used, windows, times = np.unique(np.array(found, np.int32), return_inverse=True, return_counts=True)
+                used, windows = _numbered(np.array(found, np.int32))
                 links = [aligner.links[w] for w in used.tolist()]
                 sizes = np.array([len(x) // 8 for x in links], np.int64)
-                pairs, links = np.unique(np.frombuffer(b"".join(links), np.int64), return_inverse=True)
-                n = np.bincount(links, np.repeat(times, sizes), len(pairs)).astype(np.int64)
+                pairs, links = _numbered(np.frombuffer(b"".join(links), np.int64))
+                times = np.repeat(np.bincount(windows, minlength=len(used)), sizes)
+                n = np.bincount(links, times, len(pairs)).astype(np.int64)
                 pair = pa.StructArray.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
                 lists = [part.column(0), *map(pa.array, (n_a, n_b, n_groups, n_a + n_b - n_groups)), pa.array(digests, pa.string())]
                 numbers = [pa.array(x.astype(np.int32)) for x in (starts, windows, sizes, links)]
@@ -199,13 +205,13 @@ def align_documents(docs: DataFrame, spec: str, model: bytes, id_col: str = "doc
     schema = f"block long, ids array<{kind}>, " + ", ".join(f"{c} array<long>" for c in figures) + ", digests array<string>, starts array<int>, windows array<int>, sizes array<int>, links array<int>, pairs array<struct<pair: long, n: long>>"
     blocks = materialize(source.mapInArrow(align, schema), f"{folder}/blocks")
 
-    # A frequent pair comes once a block, however many documents have it.
+    # A pair comes once a block, however many documents have it, so none is hot.
     pairs = blocks.select("block", F.posexplode("pairs").alias("place", "p")).select("block", "place", "p.pair", "p.n")
-    counts = materialize(pairs.groupBy("pair").agg(F.sum("n").alias("count"), F.count("*").alias("held")), f"{folder}/counts")
+    counts = materialize(pairs.groupBy("pair").agg(F.sum("n").alias("count")), f"{folder}/counts")
     second = F.col("pair").bitwiseAND(0xFFFFFFFF)
     best = counts.groupBy(second.alias("b")).agg(F.max("count").alias("most"))
-    ranked = materialize(counts.join(best, second == F.col("b")).select("pair", "count", "held", (F.col("count") == F.col("most")).alias("best")), f"{folder}/ranked")
-    told = join_counted(pairs.select("block", "place", "pair"), ranked, "pair")
+    ranked = materialize(counts.join(best, second == F.col("b")).select("pair", "count", (F.col("count") == F.col("most")).alias("best")), f"{folder}/ranked")
+    told = pairs.select("block", "place", "pair").join(ranked, "pair")
     told = told.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "count", "best"))).alias("told"))
 
     def sums(values: np.ndarray, row: pa.RecordBatch) -> np.ndarray:

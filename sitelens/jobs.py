@@ -301,7 +301,7 @@ def simplified_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def localized_media_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = _graph(spark, tables_dir)
     local = of.local_media_map(g.scoped, g.inventory)
-    return of.localized_media_links(of.parsed_page_html(g.captures), local)
+    return of.localized_media_links(of.parsed_page_html(g.captures), local, crawl_hosts=g.crawl_hosts)
 
 
 def archive_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:

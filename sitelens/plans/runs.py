@@ -20,6 +20,7 @@ from sitelens.operators import offline as of
 from sitelens.operators import responses as rs
 from sitelens.operators import validate as va
 from sitelens.plans.crawl_graph import CrawlGraph
+from sitelens.plans.saved_copies import media_work_list
 from sitelens.session import materialize
 from sitelens.streaming.state import VersionedTable, upsert
 from sitelens.sources.files import write_file_tree
@@ -102,19 +103,22 @@ def offline_article_copy(spark: SparkSession, tables_dir: str, out: str) -> Data
 
     Article catalog, pending pages (not yet saved), media plan, simplified
     pages with localised media links, written under ``out/site`` as
-    ``raw/article-<id>.html``.  Pages with too few content blocks are kept in
+    ``<site>/raw/article-<id>.html``.  All sites share one ``media`` folder
+    beside theirs; ``media_plan`` names each file in it, and every localised
+    link leads to one of those.  Pages with too few content blocks are kept in
     the manifest with their error.  Returns the manifest of written pages.
     """
     t = Tables(spark, tables_dir)
     g = CrawlGraph(t.captures, t.responses, t.crawl_hosts, t.ignore_rules).persist_to(os.path.join(out, "_shared"))
     articles = _write(ct.article_catalog(t.captures), out, "articles")
     pending = ct.pending_captures(articles, t.saved_files, "article")
-    _write(of.media_download_plan(g.inventory, t.saved_files), out, "media_plan")
+    _write(media_work_list(g.inventory, t.saved_files), out, "media_plan")
     html = of.parsed_page_html(t.captures).join(pending.select("site", "url", "path"), ["site", "url"])
     # Written once: both the pages to localize and the error rows read it.
     simple = _write(of.simplified_pages(html), out, "simplified")
     ok = simple.filter(F.col("error").isNull())
-    local = of.localized_media_links(ok, of.local_media_map(g.scoped, g.inventory))
+    media = of.local_media_map(g.scoped, g.inventory, link_prefix="../../")
+    local = of.localized_media_links(ok, media, crawl_hosts=t.crawl_hosts)
     files = local.join(pending.select("site", "url", "path"), ["site", "url"]).select(
         F.concat_ws("/", "site", "path").alias("path"), F.col("html").alias("content")
     )

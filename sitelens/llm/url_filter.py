@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitelens.functions.joins import join_counted
 from sitelens.functions.urls import resolve_url
 from sitelens.llm.components import connected_components
+from sitelens.session import materialize, run_dir
 
 #: One tag that names another address of the same page, and the address in it.
 _TAG = r"(?is)<(?:link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*|meta\b[^>]*\b(?:http-equiv\s*=\s*[\"']?refresh|property\s*=\s*[\"']?og:url)\b[^>]*)>"
@@ -49,26 +51,41 @@ def _resolved(base: Column, target: Column) -> Column:
     return F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target).otherwise(resolve_url(base, target))
 
 
-def fitting_rule(host_col: Column, path_col: Column, rules: list[tuple[str, str, str]]) -> Column:
-    """The longest (verdict, host, path) rule that fits, as a struct; else null.
+def _tried(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """``row``, ``host`` and ``path`` of every rule that would fit each URL.
+
+    These are the ends of the host at a dot, down to as many labels as a rule has,
+    each with the starts of the path that are as long as the path of some rule.
+    """
+    shape = rules.agg(F.max(F.size(F.split("host", r"\."))).alias("labels"), F.collect_set(F.char_length("path")).alias("lengths")).first()
+    labels, lengths = F.split("host", r"\."), F.lit(sorted(shape["lengths"]) or [0])
+    first = F.greatest(F.lit(1), F.size(labels) - F.lit(shape["labels"] or 1) + 1)
+    ends = F.transform(F.sequence(first, F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    starts = F.transform(F.filter(lengths, lambda n: n <= F.char_length("path")), lambda n: F.left(F.col("path"), n))
+    return urls.select("row", F.explode(ends).alias("host"), starts.alias("starts")).select("row", "host", F.explode("starts").alias("path"))
+
+
+def fitting_rules(urls: DataFrame, rules: DataFrame, folder: str) -> DataFrame:
+    """``row`` and, as struct ``fit`` of ``rule`` and ``verdict``, the longest of the
+    ``rules`` (``verdict``, ``host``, ``path``) that fits its URL.
 
     A rule fits its host and all subdomains where the path starts with the
-    rule's.  Of equally long ones, an allowing rule wins.
+    rule's.  Of equally long ones, an allowing rule wins.  ``urls`` is a written
+    table of ``row``, ``host`` and ``path``; rows that no rule fits are left out.
+    Lists may be long: rules are found by equality, not tried one by one.
     """
-    order = sorted(rules, key=lambda r: (-len(r[1] + r[2]), r[0] != "allow", r))
-    tests = [
-        F.when(
-            ((host_col == h) | host_col.endswith(f".{h}")) & path_col.startswith(p),
-            F.struct(F.lit(h + p).alias("rule"), F.lit(verdict).alias("verdict")),
-        )
-        for verdict, h, p in order
-    ]
-    return F.coalesce(*tests, F.lit(None).cast("struct<rule: string, verdict: string>"))
+    rules = rules.dropna(subset=["verdict", "host", "path"]).groupBy("host", "path").agg(F.min("verdict").alias("verdict"))
+    tried = _tried(urls, rules)
+    held = tried.groupBy("host", "path").agg(F.count("*").alias("held"))
+    found = join_counted(tried, materialize(held.join(rules, ["host", "path"]), f"{folder}/rules"), ["host", "path"])
+    rank = F.struct((-F.char_length(F.concat("host", "path"))).alias("size"), (F.col("verdict") != "allow").alias("strict"), "host", "path", "verdict")
+    best = found.groupBy("row").agg(F.min(rank).alias("best"))
+    return best.select("row", F.struct(F.concat("best.host", "best.path").alias("rule"), F.col("best.verdict").alias("verdict")).alias("fit"))
 
 
 def judge_urls(
     pages: DataFrame,
-    rules: list[tuple[str, str, str]],
+    rules: DataFrame | list[tuple[str, str, str]],
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str | None = "html",
@@ -77,16 +94,22 @@ def judge_urls(
     """Judge every page: ``id_col``, ``host``, ``path``, ``rule``, ``verdict`` and
     ``reason`` ('rule', 'alias' or 'default').
 
+    ``rules`` are rows of ``verdict`` ('allow' or 'block'), ``host`` and ``path``.
     ``redirects`` may add edges (``url``, ``target``).  Canonical links and
     refreshes are read from ``html_col`` if there is one.  Relative targets start
     from the page's URL, in HTML from its base address.  Pages with a null URL
     or without a host have no aliases and are allowed; rows with null or repeated
     ids are judged like others.
     """
-    own = pages.select(
-        F.col(id_col).alias("id"), F.col(url_col).alias("url"), host(F.col(url_col)).alias("host"), path(F.col(url_col)).alias("path")
-    ).withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules)).withColumn("node", F.xxhash64(address(F.col("url"))))
-    own = own.withColumn("node", F.when(F.col("host") != "", F.col("node")))
+    spark = pages.sparkSession
+    folder = run_dir(spark, "url-verdicts")
+    if not isinstance(rules, DataFrame):
+        rules = spark.createDataFrame(rules, "verdict string, host string, path string")
+    url = F.col(url_col)
+    node = F.when(host(url) != "", F.xxhash64(address(url))).alias("node")
+    numbered = pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), host(url).alias("host"), path(url).alias("path"), node)
+    urls = materialize(numbered, f"{folder}/urls")
+    own = materialize(urls.join(fitting_rules(urls, rules, folder), "row", "left").drop("row"), f"{folder}/fits")
     edges = []
     if html_col:
         tags = F.regexp_extract_all(F.col(html_col), F.lit(_TAG), F.lit(0))

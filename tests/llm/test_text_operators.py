@@ -238,6 +238,26 @@ def test_relative_aliases_of_blocked_pages(spark):
     assert {r["page_id"] for r in judged.collect() if r["verdict"] == "block"} == {-2, -1, 0, 1, 2, 3, 4, 7}
 
 
+def test_long_rule_lists_give_the_verdicts_of_trying_every_rule(spark):
+    rng = random.Random(5)
+    hosts = [".".join(rng.choices("abc", k=rng.randint(1, 4))) for _ in range(60)] + ["", "a.", ".a", "a..b"]
+    paths = ["", "/", *("/" + "".join(rng.choices("xy/é", k=rng.randint(1, 4))) for _ in range(40))]
+    rules = [(rng.choice(["allow", "block"]), rng.choice(hosts[:60]), rng.choice(paths)) for _ in range(150)]
+    unused = [("block", f"host{i}.test", f"/{i % 7}") for i in range(50_000)]
+    urls = [None, "", "no host", *(f"http://{rng.choice(hosts)}{rng.choice(paths)}" for _ in range(300))]
+    pages = spark.createDataFrame([(i, u, "x", "y") for i, u in enumerate(urls)], "page_id long, url string, host string, rule string")
+    listed = spark.createDataFrame([*rules, *unused, ("block", None, "/"), rules[0]], "verdict string, host string, path string")
+    got = by_id(url_filter.judge_urls(pages, listed, html_col=None).withColumnRenamed("page_id", "doc_id"))
+    assert len(got) == len(urls)
+    for i, row in got.items():
+        fits = [r for r in rules if (row["host"] == r[1] or row["host"].endswith("." + r[1])) and row["path"].startswith(r[2])]
+        best = min(fits, key=lambda r: (-len(r[1] + r[2]), r[0] != "allow", r), default=None)
+        assert row["rule"] == (best and best[1] + best[2])
+        assert best is None or row["verdict"] == best[0]
+    assert url_filter.judge_urls(pages, [], html_col=None).filter("verdict = 'allow' and rule is null").count() == len(urls)
+    assert url_filter.judge_urls(pages.limit(0), listed, html_col=None).count() == 0
+
+
 def test_text_statistics_equal_plain_counts(docs, texts, empty):
     got = by_id(quality_rules.text_statistics(docs))
     for i, text in enumerate(texts):

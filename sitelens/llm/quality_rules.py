@@ -11,8 +11,9 @@ of rules, come to the driver.
 
 from __future__ import annotations
 
-import math
+from itertools import combinations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +21,10 @@ from sitelens.session import materialize, run_dir
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
-#: Share of good texts that a bad vote is believed to hit, and the weight of that belief.
-MISHIT = 0.002
-BELIEF = 10
+PLAIN = r"(?<![^\x20\x09-\x0D])[\p{L}\p{N}][\p{L}\p{N}'’-]*+[.,;:!?]?(?![^\x20\x09-\x0D])"
+#: Share of good texts that a bad vote is first believed to hit, and how many votes a first belief counts for.
+MISHIT = 0.02
+BELIEF = 20
 
 
 def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -33,7 +35,8 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``n_repeat_words``, words inside three-word windows that the text holds at
     least twice (windows are compared by 64-bit hashes); ``n_capital_words``,
     words without small letters but with a capital; ``n_long_words``, words of
-    more than 25 characters.  A null text counts as empty.
+    more than 25 characters; ``n_plain_words``, words of letters and digits with at
+    most one mark behind them; ``n_distinct_words``.  A null text counts as empty.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = docs.select(
@@ -50,6 +53,8 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.regexp_count("text", F.lit(r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D]*\p{Lu})[^\p{Ll}\x20\x09-\x0D]{2,}(?![^\x20\x09-\x0D])")).cast("long").alias("n_capital_words"),
         F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]{26,}")).cast("long").alias("n_long_words"),
+        F.regexp_count("text", F.lit(PLAIN)).cast("long").alias("n_plain_words"),
+        F.size(F.array_distinct("words")).cast("long").alias("n_distinct_words"),
         F.expr(
             "case when size(words) < 3 then cast(array() as array<struct<h: bigint, i: int>>) else sort_array(transform("
             "sequence(0, size(words) - 3), i -> struct(xxhash64(words[i], words[i + 1], words[i + 2]) as h, i as i))) end"
@@ -58,7 +63,8 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     again = hashed.withColumn("again", F.expr("filter(windows, (w, k) -> w.h = get(windows, k - 1).h or w.h = get(windows, k + 1).h)"))
     covered = F.size(F.array_distinct(F.flatten(F.transform("again", lambda w: F.array(w.i, w.i + 1, w.i + 2)))))
     return again.select(
-        F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", covered.cast("long").alias("n_repeat_words"), "n_capital_words", "n_long_words"
+        F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", covered.cast("long").alias("n_repeat_words"), "n_capital_words", "n_long_words",
+        "n_plain_words", "n_distinct_words",
     )
 
 
@@ -70,12 +76,14 @@ def rules() -> dict[str, Column]:
     """The votes of the rules: 1 good, -1 bad, 0 abstains.
 
     A text with under five words tells the rules nothing, and repetition counts
-    from 50 words on.
+    from 50 words on.  Each kind of junk is looked for from two sides, since only
+    rules that confirm each other tell junk from the errors of one rule.
     """
     words, lines = F.greatest(F.col("n_words"), F.lit(1)), F.col("n_dup_lines")
     told, long = F.col("n_words") >= 5, F.col("n_words") >= 50
     share = lambda name: F.col(name) / words
     mean = F.col("word_chars") / words
+    variety = F.col("n_distinct_words") / F.sqrt(words)
     return {
         "symbols": vote(told & (share("n_symbols") <= 0.05), told & (share("n_symbols") > 0.2)),
         "repetition": vote(long & (share("n_repeat_words") <= 0.2), long & (share("n_repeat_words") > 0.5)),
@@ -83,46 +91,41 @@ def rules() -> dict[str, Column]:
         "capitals": vote(told & (share("n_capital_words") <= 0.2), told & (share("n_capital_words") > 0.6)),
         "word_length": vote(told & mean.between(3, 10), told & ~mean.between(2, 15)),
         "long_words": vote(told & (share("n_long_words") <= 0.02), told & (share("n_long_words") > 0.1)),
+        "plain_words": vote(told & (share("n_plain_words") >= 0.9), told & (share("n_plain_words") < 0.7)),
+        "variety": vote(long & (variety >= 4), long & (variety < 3)),
     }
 
 
-def estimate_accuracies(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 100) -> tuple[float, list[dict[int, float]]]:
+def estimate_accuracies(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 100) -> tuple[list[float], list[float]]:
     """Expectation-maximisation over vote patterns and their counts.
 
-    Returns the log odds of good before any vote, and per rule what each vote
-    adds to them; abstaining adds nothing.  At first, nine texts of ten count as
-    good, a bad vote is taken to hit one good text in 500, and each rule to catch
-    three bad ones in ten, since junk of one kind passes the rules for other
-    kinds.  That bad votes rarely hit good texts stays a prior belief worth
-    ``BELIEF`` times the texts; without it, rules that fail together would form a
-    class of their own and the junk that other rules find would count as good.
+    Returns for each pattern the probability that a text with it is good, and for
+    each rule how often its votes on good texts are bad.  Rules fail together on junk
+    of one kind and pass the junk of other kinds, so besides the good texts there is
+    one kind of junk for every two rules, at first taken to fail just these.  Within
+    a kind, votes are independent.  First beliefs count as ``BELIEF`` votes each,
+    whatever the size of the corpus.  A bad vote that no other rule ever confirms
+    thus comes to count as an error of its rule.
     """
-    n = len(patterns[0][0]) if patterns else 0
-    prior, bad_vote = 0.9, {1: [MISHIT] * n, -1: [0.3] * n}
-    total = sum(count for _, count in patterns)
-
-    def weights() -> list[dict[int, float]]:
-        return [
-            {0: 0.0, -1: math.log(good / bad), 1: math.log((1 - good) / (1 - bad))}
-            for good, bad in zip(bad_vote[1], bad_vote[-1], strict=True)
-        ]
-
-    for _ in range(rounds if total else 0):
-        added, base = weights(), math.log(prior / (1 - prior))
-        held = {-1: 0.0, 1: 0.0}
-        believed = BELIEF * total
-        cast = {1: [[MISHIT * believed, believed] for _ in range(n)], -1: [[1.0, 2.0] for _ in range(n)]}
-        for votes, count in patterns:
-            odds = base + sum(added[r][v] for r, v in enumerate(votes))
-            good = 1 / (1 + math.exp(-max(-50.0, min(50.0, odds))))
-            for c, weight in ((1, good * count), (-1, (1 - good) * count)):
-                held[c] += weight
-                for r, v in enumerate(votes):
-                    cast[c][r][0] += weight * (v == -1)
-                    cast[c][r][1] += weight * (v != 0)
-        prior = (held[1] + 1) / (total + 2)
-        bad_vote = {c: [bad / voted for bad, voted in cast[c]] for c in (-1, 1)}
-    return math.log(prior / (1 - prior)), weights()
+    if not patterns:
+        return [], []
+    votes, counts = np.array([p for p, _ in patterns]), np.array([float(count) for _, count in patterns])
+    bad, good = (votes == -1).astype(float), (votes == 1).astype(float)
+    pairs = list(combinations(range(votes.shape[1]), 2))
+    believed = np.full((1 + len(pairs), votes.shape[1]), 0.05)
+    believed[0] = MISHIT
+    for kind, pair in enumerate(pairs, 1):
+        believed[kind, list(pair)] = 0.9
+    first = np.array([0.9, *[0.1 / len(pairs)] * len(pairs)])
+    rates, shares = believed, first
+    for _ in range(rounds):
+        odds = np.log(shares) + bad @ np.log(rates).T + good @ np.log1p(-rates).T
+        kinds = np.exp(odds - odds.max(axis=1, keepdims=True))
+        kinds /= kinds.sum(axis=1, keepdims=True)
+        held = kinds * counts[:, None]
+        shares = (held.sum(axis=0) + first) / (counts.sum() + 1)
+        rates = (held.T @ bad + believed * BELIEF) / (held.T @ (bad + good) + BELIEF)
+    return kinds[:, 0].tolist(), rates[0].tolist()
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.5) -> DataFrame:
@@ -136,10 +139,10 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     spark = docs.sparkSession
     measured = materialize(text_statistics(docs, id_col, text_col), run_dir(spark, "quality-statistics"))
     votes = rules()
-    counts = measured.select(*[column.alias(name) for name, column in votes.items()]).groupBy(*votes).count().collect()
-    base, added = estimate_accuracies([(tuple(row)[:-1], row[-1]) for row in sorted(counts)])
-    odds = F.lit(base)
-    for (_, column), weight in zip(votes.items(), added, strict=False):
-        odds = odds + F.when(column == 1, weight[1]).when(column == -1, weight[-1]).otherwise(weight[0])
-    good = 1 / (1 + F.exp(-odds))
-    return measured.withColumn("good", good).withColumn("accepted", F.col("good") >= threshold)
+    voted = measured.select("*", *[column.alias(f"_{name}") for name, column in votes.items()])
+    names = [f"_{name}" for name in votes]
+    counts = sorted(tuple(row) for row in voted.groupBy(*names).count().collect())
+    good, _ = estimate_accuracies([(row[:-1], row[-1]) for row in counts])
+    # One row per pattern that occurs: at most three to the power of the number of rules.
+    known = spark.createDataFrame([(*row[:-1], p) for row, p in zip(counts, good, strict=True)], ", ".join(f"{n} int" for n in names) + ", good double")
+    return voted.join(F.broadcast(known), names).select(*measured.columns, "good", (F.col("good") >= threshold).alias("accepted"))

@@ -278,6 +278,30 @@ def test_rules_that_vote_together_do_not_hide_junk(spark):
     assert {i for i, r in got.items() if r["accepted"]} == set(range(200))
 
 
+@pytest.mark.parametrize("size", [5_000, 50_000_000])
+def test_rule_accuracies_are_estimated_at_every_size(size):
+    # Simulated votes: six rules, the first of which hits a fifth of the good texts.
+    rng, rates, n = random.Random(2), [0.2, 0.02, 0.01, 0.05, 0.01, 0.03], 5_000
+    seen = defaultdict(int)
+    for i in range(n):
+        kind = 2 * rng.randrange(3) if i % 10 == 0 else None
+        hit = rates if kind is None else [0.9 if r in (kind, kind + 1) else 0.05 for r in range(6)]
+        seen[tuple(-1 if rng.random() < h else 1 for h in hit)] += size // n
+    good, found = quality_rules.estimate_accuracies(sorted(seen.items()))
+    by_votes = dict(zip(sorted(seen), good))
+    assert all(abs(f - r) < 0.03 for f, r in zip(found, rates))
+    assert by_votes[-1, 1, 1, 1, 1, 1] > 0.8
+    assert max(by_votes[-1, -1, 1, 1, 1, 1], by_votes[1, 1, -1, -1, 1, 1], by_votes[1, 1, 1, 1, -1, -1]) < 0.5
+
+
+def test_statistics_and_rules_on_symbols_and_lines(spark):
+    texts = ["a# b\n\na# b\n c\n \na# b", "<<>> %&|*$ plain, Word. x-y", "word " * 60, None]
+    got = by_id(quality_rules.judge_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [(r["n_symbols"], r["n_dup_lines"], r["n_plain_words"], r["n_distinct_words"]) for _, r in sorted(got.items())] == [
+        (3, 2, 4, 3), (9, 0, 3, 5), (0, 0, 60, 1), (0, 0, 0, 0)
+    ]
+
+
 def test_quality_model_on_held_out_labels(spark, empty):
     rng = random.Random(9)
     rows = [(i, " ".join(rng.choices(WORDS, k=60)) if i % 3 else (rng.choice(WORDS).upper() + "!! ") * 50, int(i % 3 > 0)) for i in range(400)]

@@ -27,7 +27,7 @@ MISHIT = 0.02
 BELIEF = 20
 
 
-def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", whole: bool = False) -> DataFrame:
     """Word, symbol and repetition counts of whole texts.
 
     ``n_words``; ``word_chars``, code points in words; ``n_symbols``;
@@ -37,15 +37,19 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     words without small letters but with a capital; ``n_long_words``, words of
     more than 25 characters; ``n_plain_words``, words of letters and digits with at
     most one mark behind them; ``n_distinct_words``.  A null text counts as empty.
+    With ``whole``, the struct ``document`` holds the row's own columns.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
+    kept = ["document"] if whole else []
     words = docs.select(
+        *[F.struct("*").alias(name) for name in kept],
         F.col(id_col).alias("id"),
         text.alias("text"),
         F.filter(F.split(text, SPACE), lambda w: w != "").alias("words"),
         F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
     )
     hashed = words.select(
+        *kept,
         "id",
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -64,7 +68,7 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     covered = F.size(F.array_distinct(F.flatten(F.transform("again", lambda w: F.array(w.i, w.i + 1, w.i + 2)))))
     return again.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", covered.cast("long").alias("n_repeat_words"), "n_capital_words", "n_long_words",
-        "n_plain_words", "n_distinct_words",
+        "n_plain_words", "n_distinct_words", *kept,
     )
 
 
@@ -128,16 +132,17 @@ def estimate_accuracies(patterns: list[tuple[tuple[int, ...], int]], rounds: int
     return kinds[:, 0].tolist(), rates[0].tolist()
 
 
-def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.5) -> DataFrame:
+def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.5, whole: bool = False) -> DataFrame:
     """The statistics of every document, its probability of being ``good``, and
     ``accepted``: whether that is at least ``threshold``.
 
     Accuracies are estimated over all documents.  Texts that no rule can judge
     get the overall share of good ones.  Null texts count as empty; null and
-    repeated ids keep their rows.
+    repeated ids keep their rows.  With ``whole``, the struct ``document`` holds the
+    row's own columns.
     """
     spark = docs.sparkSession
-    measured = materialize(text_statistics(docs, id_col, text_col), run_dir(spark, "quality-statistics"))
+    measured = materialize(text_statistics(docs, id_col, text_col, whole), run_dir(spark, "quality-statistics"))
     votes = rules()
     voted = measured.select("*", *[column.alias(f"_{name}") for name, column in votes.items()])
     names = [f"_{name}" for name in votes]

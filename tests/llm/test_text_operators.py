@@ -360,3 +360,18 @@ def test_digests_come_from_whole_tables(spark, data_root):
     texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
     got = by_id(queries.token_ids(spark, folder))
     assert {i: r["decoded_sha256"] for i, r in got.items()} == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in texts.items()}
+
+
+def test_pipeline_decisions_reach_rows_with_repeated_or_null_ids(spark):
+    import corpus_pipeline
+
+    clean = " ".join(random.Random(1).choices([a + b for a in WORDS for b in WORDS], k=90))
+    junk = " ".join(w + "#$" for w in random.Random(2).choices(WORDS, k=80))
+    rows = [(i, t, "x") for t in (clean, junk) for i in (1, 1, 2, None, None)] + [(None, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string")
+    ruled = corpus_pipeline.apply_rules(spark, docs, "")
+    assert ruled.columns == docs.columns
+    assert sorted(str(r["text"]) for r in ruled.collect()) == sorted(["None"] + [clean] * 5)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(str(r["text"]) for r in kept.collect()) == sorted(["None", clean, junk])

@@ -23,21 +23,20 @@ def classify(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the combined quality rules reject.
-
-    Short clean texts stay; rows without an id can't be told apart and stay.
-    """
-    rejected = quality_rules.judge_quality(docs).filter(~F.col("accepted")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that the combined quality rules reject; short clean texts stay."""
+    return quality_rules.judge_quality(docs, whole=True).filter("accepted").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep the first document of each group of near copies.
 
-    Rows of one id are one document and stay or go together.
+    Rows are numbered first, so copies go even if they have the same id or none.
     """
-    copies = near_dups.near_duplicates(docs).filter(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+    rows = materialize(numbered, run_dir(spark, "numbered"))
+    groups = near_dups.near_duplicates(rows.select("row", "document.text"), id_col="row")
+    copies = groups.filter(F.col("component_id") != F.col("row")).select("row")
+    return rows.join(copies, "row", "left_anti").select("document.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

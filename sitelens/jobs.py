@@ -25,7 +25,7 @@ from sitelens.operators import tree as tr
 from sitelens.operators.snapshots import snapshot_changes
 from sitelens.plans import crawling, runs, saved_copies
 from sitelens.plans.crawl_graph import CrawlGraph
-from sitelens.session import run_dir
+from sitelens.session import materialize, run_dir
 from sitelens.sources import catalog_json as cj
 from sitelens.sources.tables import Tables, table_path
 from sitelens.streaming import jobs as sj
@@ -379,5 +379,6 @@ def file_tree_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    current = ct.catalog_upsert(Tables(spark, tables_dir).catalog_entries)
-    return cj.export_catalog_json(current, "module", run_dir(spark, "catalog-json"), "module-catalog.json")
+    folder = run_dir(spark, "catalog-json")
+    current = materialize(ct.catalog_upsert(Tables(spark, tables_dir).catalog_entries), f"{folder}/current")
+    return cj.export_catalog_json(current, "module", f"{folder}/json", "module-catalog.json")

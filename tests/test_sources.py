@@ -97,6 +97,17 @@ def test_catalog_json_round_trip(spark, tmp_path):
     assert os.path.exists(tmp_path / "articles.json")
 
 
+def test_large_catalogs_are_split_and_records_without_a_key_reported(spark, tmp_path):
+    rows = [(str(i), f"http://a.test/article-{i}/", "T") for i in range(40)]
+    articles = spark.createDataFrame([*rows, (None, "http://a.test/x", "no key"), (None, None, None)], "article_id string, url string, title string")
+    manifest = rows_of(export_catalog_json(articles, "article", str(tmp_path), "articles.json", per_file=10))
+    assert ("articles.json", 0, "2 records without a key") in manifest
+    written = {file: n for file, n, error in manifest if error is None}
+    assert set(written) == {p.name for p in tmp_path.iterdir()} and len(written) > 1 and max(written.values()) < 40
+    assert rows_of(import_catalog_json(spark, str(tmp_path / "articles*.json"), "article")) == set(rows)
+    assert export_catalog_json(articles.limit(0), "article", str(tmp_path / "none"), "articles.json").count() == 0
+
+
 def test_catalog_table_is_replaced_whole(spark):
     from sitelens.sources.catalog_json import replace_catalog_table
 

@@ -15,6 +15,7 @@ import re
 from html import escape, unescape
 from html.entities import html5
 from html.parser import HTMLParser
+from itertools import islice
 from urllib.parse import urljoin
 
 # Elements whose href is a link, then elements whose src is a link.
@@ -412,9 +413,28 @@ class _TreeBuilder(_PageParser):
         self.stack[-1].children.append(Comment(data))
 
 
-def parse_tree(html: str) -> Node:
-    """Parse a document into a light tree rooted at a ``#document`` node."""
-    builder = _TreeBuilder()
+class _ContentTreeBuilder(_TreeBuilder):
+    """A tree in which the content of text-only elements is text, as in a browser."""
+
+    def handle_starttag(self, tag, attrs):
+        super().handle_starttag(tag, attrs)
+        if tag in TEXT_CONTENT_TAGS:
+            self.set_cdata_mode(tag)
+
+    def handle_startendtag(self, tag, attrs):
+        super().handle_startendtag(tag, attrs)
+        self.clear_cdata_mode()
+
+    def handle_data(self, data):
+        super().handle_data(unescape(data) if self.stack[-1].tag in ("title", "textarea") else data)
+
+
+def parse_tree(html: str, text_only: bool = False) -> Node:
+    """Parse a document into a light tree rooted at a ``#document`` node.
+
+    With ``text_only``, markup inside elements such as ``textarea`` is text.
+    """
+    builder = _ContentTreeBuilder() if text_only else _TreeBuilder()
     builder.feed(html)
     builder.close()
     return builder.root
@@ -456,3 +476,78 @@ def descendant_links(node: Node):
     for el in node.iter():
         if el is not node and el.tag in HREF_TAGS and "href" in el.attrs:
             yield el
+
+
+def block_links(page_url: str, html: str, tag: str, cls: str, blocks: int) -> list[str]:
+    """Absolute targets of the links inside the first ``blocks`` elements ``tag`` of
+    class ``cls``, each once, without those of ``link`` and ``script`` elements;
+    none if the page has fewer such elements."""
+    found = list(islice(parse_tree(html, text_only=True).find_all(tag, cls), blocks))
+    if len(found) < blocks:
+        return []
+    targets = {}
+    for el in (el for block in found for el in block.iter() if el is not block):
+        if el.tag in ("link", "script"):
+            continue
+        for attr, tags in (("href", HREF_TAGS), ("src", SRC_TAGS)):
+            if el.tag in tags and attr in el.attrs:
+                try:
+                    targets[urljoin(page_url, el.attrs[attr])] = None
+                except ValueError:
+                    continue
+    return list(targets)
+
+
+def body_content(root: Node) -> list:
+    """The elements and texts that lie in the body, or the body element itself.
+
+    A body may start without its tag, at the first text or element that can't
+    stand in the head.
+    """
+    out: list = []
+    stack = [root]
+    while stack:
+        item = stack.pop()
+        if isinstance(item, Comment):
+            continue
+        if isinstance(item, Node) and item.tag in ("#document", "html", "head"):
+            stack.extend(reversed(item.children))
+        elif out or (item.tag not in HEAD_TAGS if isinstance(item, Node) else item.strip()):
+            out.append(item)
+    return out
+
+
+def marked_blocks(html: str) -> tuple[int, dict[str, tuple[int, int]]]:
+    """Text characters in the body, and for each class and id in it the number of
+    elements that have it and of text characters inside them.
+
+    Keys are ``name.class`` and ``name#id``. White space, comments, scripts and styles
+    don't count as text, and text inside nested elements of one key counts once.
+    """
+    seen = 0
+    elements: dict[str, int] = {}
+    chars: dict[str, int] = {}
+    depth: dict[str, int] = {}
+    stack: list = list(reversed(body_content(parse_tree(html, text_only=True))))
+    while stack:
+        item = stack.pop()
+        if isinstance(item, Comment):
+            continue
+        if isinstance(item, str):
+            seen += sum(map(len, item.split()))
+        elif isinstance(item, tuple):
+            for key in item:
+                depth[key] -= 1
+                if not depth[key]:
+                    chars[key] += seen
+        else:
+            keys = tuple({f"{item.tag}.{c}" for c in item.classes()} | ({f"{item.tag}#{item.attrs['id']}"} if item.attrs.get("id") else set()))
+            for key in keys:
+                elements[key] = elements.get(key, 0) + 1
+                if not depth.get(key):
+                    chars[key] = chars.get(key, 0) - seen
+                depth[key] = depth.get(key, 0) + 1
+            stack.append(keys)
+            if item.tag not in ("script", "style"):
+                stack.extend(reversed(item.children))
+    return seen, {key: (n, chars[key]) for key, n in elements.items()}

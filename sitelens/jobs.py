@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sitelens.operators import analytics as an
+from sitelens.operators import blocks as bl
 from sitelens.operators import catalog as ct
 from sitelens.operators import crawl as cr
 from sitelens.operators import links as lk
@@ -99,6 +100,11 @@ def search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return se.search_index(Tables(spark, tables_dir).captures, run_dir(spark, "search-index"))
 
 
+def ignore_rule_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    return lk.ignore_rule_effects(g.edges, g.crawl_hosts, g.ignore_rules)
+
+
 # Site analytics ------------------------------------------------------------
 
 
@@ -138,6 +144,15 @@ def section_size_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.section_size_rollup(_graph(spark, tables_dir).inventory)
 
 
+def section_copy_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _graph(spark, tables_dir)
+    return an.section_copy_cost(g.captures, g.scoped, g.inventory)
+
+
+def page_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bl.page_blocks(Tables(spark, tables_dir).captures)
+
+
 def host_type_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.host_type_rollup(_graph(spark, tables_dir).inventory)
 
@@ -272,6 +287,10 @@ def catalog_migration(spark: SparkSession, tables_dir: str, state_dir: str | Non
     return runs.migrate_catalog(spark, tables_dir, state_dir or run_dir(spark, "catalog"))
 
 
+def module_catalog_publish(spark: SparkSession, tables_dir: str, table: str = "published_modules") -> DataFrame:
+    return runs.publish_catalog(spark, tables_dir, table, run_dir(spark, "published-modules"))
+
+
 def archive_refresh_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return ct.archive_refresh_plan(ct.catalog_upsert(t.catalog_entries), t.saved_files)
@@ -366,6 +385,18 @@ def article_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return saved_copies.refresh_articles(ct.article_catalog(t.captures), t.captures, t.saved_files, f"{folder}/site", folder)
 
 
+def offline_link_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g, saved, folder = _graph(spark, tables_dir), Tables(spark, tables_dir).saved_files, run_dir(spark, "link-check")
+    articles = materialize(saved_copies.article_states(ct.article_catalog(g.captures), g.captures, saved), f"{folder}/articles")
+    return saved_copies.check_links(articles, g.captures, saved_copies.media_work_list(g.inventory, saved), saved)
+
+
+def saved_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g, t = _graph(spark, tables_dir), Tables(spark, tables_dir)
+    media = saved_copies.media_work_list(g.inventory, t.saved_files)
+    return saved_copies.audit_saved_files(ct.article_catalog(g.captures), media, ct.catalog_upsert(t.catalog_entries), t.saved_files)
+
+
 def module_archive_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.module_archive_refresh(spark, tables_dir, run_dir(spark, "archive-refresh"))
 

@@ -291,3 +291,29 @@ def approx_inlink_quantiles(scoped: DataFrame, accuracy: int = 10000) -> DataFra
         F.col("_q")[2].cast("bigint").alias("p99"),
         F.col("max_inlinks").cast("bigint"),
     )
+
+
+def section_copy_cost(captures: DataFrame, scoped: DataFrame, inventory: DataFrame) -> DataFrame:
+    """What an offline copy of each site section costs: its pages, and the files
+    that these link to.
+
+    A file counts once per section, under its final URL.  ``own_files`` and
+    ``own_bytes`` are those that no other section of the site needs.
+    """
+    size = F.min_by(F.octet_length("html"), F.struct("fetched_at", "capture_id"))
+    parsed = captures.filter(F.col("html").isNotNull()).groupBy("site", "url").agg(size.alias("n_bytes"))
+    pages = parsed.groupBy("site", first_section(canonical_url("url")).alias("section")).agg(
+        F.count("*").alias("pages"), F.sum("n_bytes").alias("page_bytes")
+    )
+    files = inventory.filter(F.col("content_type").contains("/") & (F.lower("content_type") != "text/html")).select("site", "url", "real_url", "content_length")
+    needed = scoped.select("site", first_section(canonical_url("page_url")).alias("section"), "url").distinct().join(files, ["site", "url"])
+    needed = needed.groupBy("site", "section", "real_url").agg(F.max("content_length").alias("n_bytes"))
+    own = needed.groupBy("site", "real_url").agg(F.min("section").alias("section"), F.max("section").alias("_last"), F.max("n_bytes").alias("n_bytes")).filter("section = _last")
+
+    def total(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("site", "section").agg(F.count("*").alias(f"{name}files"), F.sum("n_bytes").alias(f"{name}bytes"))
+
+    all_files = total(needed, "file_").withColumnRenamed("file_files", "files")
+    out = pages.join(all_files, ["site", "section"], "left").join(total(own, "own_"), ["site", "section"], "left")
+    counts = ["pages", "page_bytes", "files", "file_bytes", "own_files", "own_bytes"]
+    return out.select("site", "section", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])

@@ -163,25 +163,61 @@ def module_catalog(captures: DataFrame) -> DataFrame:
     )
 
 
-def catalog_enrichment(modules: DataFrame, current: DataFrame) -> DataFrame:
-    """ETag, size and modification time of each archive from its current HEAD
-    answer; all three are '' unless that answer has status 200."""
+def _with_headers(modules: DataFrame, current: DataFrame) -> DataFrame:
+    """Modules with the size, modification time and ETag of their archive's current
+    HEAD answer, all '' unless that has status 200, which ``_ok`` tells."""
     heads = current.filter(F.col("method") == "HEAD").select(
         F.col("url").alias("zip_http_url"), "status", "content_length", "last_modified", "etag"
     )
-    joined = modules.join(heads, "zip_http_url", "left")
-    ok = F.coalesce(F.col("status") == 200, F.lit(False))
+    joined = modules.join(heads, "zip_http_url", "left").withColumn("_ok", F.coalesce(F.col("status") == 200, F.lit(False)))
 
     def field(c: Column) -> Column:
-        return F.when(ok, F.coalesce(c, F.lit(""))).otherwise(F.lit(""))
+        return F.when(F.col("_ok"), F.coalesce(c, F.lit(""))).otherwise(F.lit(""))
 
     return joined.select(
-        "site",
-        "perma_ref",
-        "zip_http_url",
+        *modules.columns,
         field(F.col("content_length").cast("string")).alias("zip_size"),
         field(F.col("last_modified")).alias("zip_last_modified"),
         field(F.col("etag")).alias("zip_etag"),
+        "_ok",
+    )
+
+
+def catalog_enrichment(modules: DataFrame, current: DataFrame) -> DataFrame:
+    """ETag, size and modification time of each archive from its current HEAD
+    answer; all three are '' unless that answer has status 200."""
+    return _with_headers(modules, current).select("site", "perma_ref", "zip_http_url", "zip_size", "zip_last_modified", "zip_etag")
+
+
+def archive_link() -> Column:
+    """Where a catalog record's archive lies: ``zip_http_url``, else ``source_url``,
+    else null; '' counts as null."""
+    return F.coalesce(F.nullif("zip_http_url", F.lit("")), F.nullif("source_url", F.lit("")))
+
+
+def modules_to_publish(modules: DataFrame, current: DataFrame, stored: DataFrame) -> DataFrame:
+    """Scraped modules with their archive's current headers, compared with the
+    ``stored`` catalog.
+
+    A module's predecessor is the newest stored record with the same archive.
+    ``state`` is 'unavailable' (the archive does not answer), 'new', 'changed' (other
+    ETag or size than stored) or 'same'; new and changed ones require an update.
+    """
+    before = stored.withColumn("zip_http_url", archive_link()).filter(F.col("zip_http_url").isNotNull()).groupBy("zip_http_url").agg(
+        F.max_by(F.struct("module_id", "zip_etag", "zip_size"), F.struct("recorded_at", "entry_id")).alias("_old")
+    )
+    rows = _with_headers(modules.select("site", "perma_ref", "moddir", "category", "title", "lang", "zip_http_url"), current)
+
+    def differs(name: str) -> Column:
+        return F.col(name) != F.coalesce(f"_old.{name}", F.lit(""))
+
+    state = (
+        F.when(~F.col("_ok"), "unavailable").when(F.col("_old").isNull(), "new").when(differs("zip_etag") | differs("zip_size"), "changed").otherwise("same")
+    )
+    found = rows.join(before, "zip_http_url", "left").withColumn("state", state)
+    return found.select(
+        *rows.drop("_ok").columns, F.col("_old.module_id").alias("previous_id"), "state",
+        F.when(F.col("state").isin("new", "changed"), "True").otherwise("False").alias("requires_update"),
     )
 
 
@@ -302,10 +338,7 @@ def catalog_change_log(records: DataFrame) -> DataFrame:
 def stale_archives(current: DataFrame, responses_current: DataFrame) -> DataFrame:
     """Modules whose stored archive metadata no longer matches the current
     HEAD answer: 'missing', 'gone', 'changed' or 'current'."""
-    url = F.when(F.coalesce(F.col("zip_http_url"), F.lit("")) != "", F.col("zip_http_url")).otherwise(
-        F.when(F.coalesce(F.col("source_url"), F.lit("")) != "", F.col("source_url"))
-    )
-    mods = current.select("module_id", url.alias("archive_url"), "zip_etag", "zip_size").filter(
+    mods = current.select("module_id", archive_link().alias("archive_url"), "zip_etag", "zip_size").filter(
         F.col("archive_url").isNotNull()
     )
     heads = responses_current.filter(F.col("method") == "HEAD").select(

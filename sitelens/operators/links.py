@@ -208,3 +208,40 @@ def external_link_hosts(edges: DataFrame, crawl_hosts: DataFrame) -> DataFrame:
             F.sum("variants").alias("occurrences"),
         )
     )
+
+
+def ignore_rule_effects(edges: DataFrame, crawl_hosts: DataFrame, ignore_rules: DataFrame) -> DataFrame:
+    """What each ignore rule keeps out of the crawl.
+
+    Per rule: ``urls`` it applies to, how many of these would be let in if this rule
+    alone were dropped (they lie on an allowed host and no other rule applies), and
+    the ``links`` to those.  Rules with the same text shield each other.
+
+    All rules that apply to a URL are gathered in that URL's row, so nothing is
+    grouped by URL again; equal rules are tried once.
+    """
+    same = ["site", "kind", "pattern"]
+    rules = ignore_rules.groupBy(*same).agg(F.count("*").alias("copies"))
+    entry = F.struct(F.col("site").alias("rule_site"), "kind", "pattern", "copies")
+    exact, regex = rules.filter("kind = 'exact'"), rules.filter("kind = 'regex' and pattern is not null")
+    targets = in_scope_flag(edges.groupBy("site", "url").agg(F.sum("variants").alias("links")), crawl_hosts)
+    gathered = (
+        targets.join(exact.filter("site is not null").select("site", F.col("pattern").alias("url"), entry.alias("_own")), ["site", "url"], "left")
+        .join(exact.filter("site is null").select(F.col("pattern").alias("url"), entry.alias("_any")), "url", "left")
+        .join(regex.filter("site is not null").groupBy("site").agg(F.collect_list(entry).alias("_patterns")), "site", "left")
+        .withColumn("_common", regex.filter("site is null").agg(F.collect_list(entry).alias("_common")).scalar())
+    )
+
+    def matching(tried: str) -> Column:
+        return F.coalesce(F.filter(tried, lambda r: F.regexp_like("url", F.concat(F.lit("^(?:"), r["pattern"], F.lit(")")))), F.array())
+
+    hits = F.concat(F.array_compact(F.array("_own", "_any")), matching("_patterns"), matching("_common"))
+    hit = gathered.withColumn("_hits", hits).withColumn(
+        "_sole", F.col("_in_scope") & (F.aggregate("_hits", F.lit(0).cast("bigint"), lambda n, r: n + r["copies"]) == 1)
+    )
+    effects = hit.select("links", "_sole", F.inline("_hits")).groupBy("rule_site", "kind", "pattern").agg(
+        F.count("*").alias("urls"), F.count_if("_sole").alias("let_in"), F.sum(F.when(F.col("_sole"), F.col("links"))).alias("links")
+    )
+    r, e = ignore_rules.alias("r"), effects.alias("e")
+    on = F.col("r.site").eqNullSafe(F.col("e.rule_site")) & (F.col("r.kind") == F.col("e.kind")) & (F.col("r.pattern") == F.col("e.pattern"))
+    return r.join(e, on, "left").select("rule_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("urls", "let_in", "links")])

@@ -23,6 +23,7 @@ from sitelens.plans.crawl_graph import CrawlGraph
 from sitelens.plans.saved_copies import media_work_list
 from sitelens.session import materialize
 from sitelens.streaming.state import VersionedTable, upsert
+from sitelens.sources.catalog_json import replace_catalog_table
 from sitelens.sources.files import write_file_tree
 from sitelens.sources.snapshot import export_crawl_snapshot
 from sitelens.sources.tables import Tables
@@ -234,6 +235,18 @@ def migrate_catalog(spark: SparkSession, tables_dir: str, out: str) -> DataFrame
     return _write(ct.catalog_migration(current), out, "catalog_migrated")
 
 
+def publish_catalog(spark: SparkSession, tables_dir: str, table: str, out: str) -> DataFrame:
+    """Scan the topic pages for modules, compare their archives with the stored
+    catalog (``modules_to_publish``) and replace ``table`` with the result.
+
+    The old table stays until all rows are computed.  ``out`` should be new for each run.
+    """
+    t = Tables(spark, tables_dir)
+    modules = ct.modules_to_publish(ct.module_catalog(t.captures), rs.latest_responses(t.responses), ct.catalog_upsert(t.catalog_entries))
+    replace_catalog_table(_write(modules, out, "modules"), table, os.path.join(out, "published"))
+    return spark.table(table)
+
+
 # Archives ---------------------------------------------------------------------------
 
 

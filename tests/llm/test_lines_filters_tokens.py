@@ -12,6 +12,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -220,3 +221,20 @@ def test_tokens_are_aligned_by_their_bytes(spark, docs, empty):
             n_a, n_b, n_groups, links, digest = row
             assert got[i] == (n_a, n_b, n_groups, len(links), sum(totals[x] == most[x[1]] for x in links), sum(totals[x] for x in links), digest)
     assert got.keys() == rows.keys() and alignment.align_documents(empty, spec, model).count() == 0
+
+
+def test_memory_of_aligned_words_is_bounded(monkeypatch):
+    aligner = alignment.Aligner(*read_tokenizers())
+    monkeypatch.setattr(alignment, "WORD_BYTES", 20_000)
+    for i in range(30):
+        # One long word a text, made up for this test.
+        aligner.words([f"{i}字" * 500])
+        assert len(aligner.numbers) <= 5
+    found, starts = aligner.words(["the same word and the same word", "", "the word"])
+    assert starts.tolist() == [0, 7, 7, 9] and len({*found.tolist()}) == 4
+
+
+def test_packed_lists_come_back():
+    lists = [pa.array(["a", None]), pa.array([1, 2, 3]), pa.array([], pa.int32())]
+    value = pa.array([alignment._pack(lists, ["x", "y", "z"])], pa.binary())[0]
+    assert alignment._unpack(value) == dict(zip("xyz", lists, strict=True))

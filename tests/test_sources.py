@@ -116,3 +116,13 @@ def test_catalog_table_is_replaced_whole(spark):
     replace_catalog_table(first, "module_catalog_test")
     replace_catalog_table(second, "module_catalog_test")
     assert rows_of(spark.table("module_catalog_test")) == {("c", "C")}
+
+
+def test_saved_pages_are_listed_by_tasks(spark, tmp_path):
+    pages = {"top.html": b"<p>top", "a/b c%20/deep.html": b"\xffx", "a/_k=1/kept.html": b"", "a/note.txt": b"no", ".git/x.html": b"no", "a/_tmp/x.html": b"no", "a/.x.html": b"no"}
+    for path, content in pages.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+    found = read_html_corpus(spark, str(tmp_path))
+    assert "binaryFile" not in found._jdf.queryExecution().toString()
+    assert {r.path: r.html for r in found.collect()} == {"top.html": "<p>top", "a/b c%20/deep.html": "�x", "a/_k=1/kept.html": ""}

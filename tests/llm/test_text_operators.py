@@ -10,15 +10,18 @@ import hashlib
 import itertools
 import os
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sitelens.llm import bpe, chat, fingerprints, licenses, near_dups, packing, quality_model, quality_rules, repeats, url_filter
 from sitelens.llm.components import connected_components
+from sitelens.session import materialize
 
 SCHEMA = "doc_id long, text string, id long, length string, word string"
 WORDS = "alder birch cedar dogwood elm fir ginkgo hazel ironwood juniper katsura larch maple nutmeg oak pine".split()
@@ -375,3 +378,22 @@ def test_pipeline_decisions_reach_rows_with_repeated_or_null_ids(spark):
     kept = corpus_pipeline.drop_near_copies(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(str(r["text"]) for r in kept.collect()) == sorted(["None", clean, junk])
+
+
+def test_shingles_of_a_large_batch_take_little_memory():
+    text = " ".join(f"w{i}" for i in range(3000))
+    batch = pa.record_batch({"id": range(400), "text": [text] * 400})
+    tracemalloc.start()
+    sizes = [len(s) for _, sets in near_dups._shingled([batch], 5) for s in sets]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sizes == [2996] * 400
+    assert peak < 100 << 20
+
+
+def test_intermediate_tables_are_compressed_well(spark, tmp_path):
+    rows = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("text")).coalesce(1)
+    size = lambda folder: sum(p.stat().st_size for p in folder.glob("*.parquet"))
+    rows.write.parquet(str(tmp_path / "plain"), compression="snappy")
+    assert sorted(materialize(rows, str(tmp_path / "table")).collect()) == sorted(rows.collect())
+    assert size(tmp_path / "table") < 0.8 * size(tmp_path / "plain")

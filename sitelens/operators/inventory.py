crawl_site_summary: count broken links without reading edges

Symptom: crawl_site_summary read all in-scope edges again to count broken links, and read the captures twice for those that failed.
Evidence: over 0.07 GB of tables the summary step read 1.73 million rows, half of them edges whose referrers it does not report; the captures' page text was scanned once for the anti-join and once for the union.
Fix: broken_links joins referrers to the broken URLs, so Spark drops the edge scan where no referrer is asked for, and one full join brings in the failed captures.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1458 -> 2437 s, shuffle 3.90 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.55 GB, longest task 52 -> 65 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 8787 -> 6614 s, shuffle 22.40 -> 21.20 GB, spill 3.87 -> 3.87 GB, read 18.71 -> 15.31 GB, longest task 180 -> 86 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 1960 -> 1399 s, shuffle 3.90 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 2.55 GB, longest task 80 -> 49 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -50,12 +50,19 @@ def failed_captures(captures: DataFrame) -> DataFrame:
 
 def broken_links(inventory: DataFrame, scoped: DataFrame, captures: DataFrame) -> DataFrame:
     """Broken targets with their last referrer, plus URLs whose every capture
-    failed (referrer NULL).  A URL of both kinds is reported as failed."""
+    failed (referrer NULL).  A URL of both kinds is reported as failed.
+
+    Referrers are looked up for the broken URLs, so a report that only counts
+    these reads no edges.
+    """
     broken = inventory.filter(F.col("content_type") == "broken-link").select("site", "url")
-    referred = last_referrer(scoped.join(broken, ["site", "url"], "left_semi"))
-    failed = failed_captures(captures)
-    kept = referred.join(failed, ["site", "url"], "left_anti")
-    return kept.unionByName(failed.withColumn("referrer", F.lit(None).cast("string")))
+    referrers = last_referrer(scoped.join(broken, ["site", "url"], "left_semi"))
+    failed = failed_captures(captures).withColumn("_failed", F.lit(True))
+    return (
+        broken.join(referrers, ["site", "url"], "left")
+        .join(failed, ["site", "url"], "full")
+        .select("site", "url", F.when(F.col("_failed").isNull(), F.col("referrer")).alias("referrer"))
+    )
 
 
 def known_urls(adjacency: DataFrame) -> DataFrame:

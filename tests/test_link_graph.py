@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import crawl_case as case
-from conftest import rows_of
+from conftest import at, rows_of
 from sitelens.operators import analytics as an
 from sitelens.operators import tree as tr
+from sitelens.operators.inventory import broken_links
 from sitelens.plans.crawl_graph import CrawlGraph
 
 A = case.A
@@ -194,3 +195,28 @@ def test_reachable_pages_max_depth(graph):
     assert rows_of(seed_only, "url", "depth", "ord") == {(A + "/", 0, 1)}
     one = cr.reachable_pages(graph.pages, graph.inventory, graph.adjacency, max_depth=1)
     assert one.count() == 1 + len(case.SCOPED_FROM_HOME)
+
+
+def test_broken_links_of_repeated_and_failed_captures(spark, table):
+    inventory = spark.createDataFrame(
+        [("s", "gone", "broken-link"), ("s", "both", "broken-link"), ("t", "gone", "broken-link"), ("s", "fine", "text/html")],
+        "site string, url string, content_type string",
+    )
+    scoped = spark.createDataFrame(
+        [("s", "p1", "gone", 1), ("s", "p2", "gone", 2), ("s", "p1", "both", 1), ("t", "p3", "gone", 3), ("s", "p1", "fine", 1)],
+        "site string, page_url string, url string, capture_id bigint",
+    )
+    captures = table(
+        "captures",
+        [
+            (1, "s", "both", at(0), 500, None),
+            (2, "s", "both", at(1), 500, None),
+            (3, "s", "never", at(2), None, None),
+            (4, "s", "gone", at(3), 500, None),
+            (5, "s", "gone", at(4), 200, ""),
+            (6, "t", "both", at(5), 500, None),
+        ],
+    )
+    got = [tuple(r) for r in broken_links(inventory, scoped, captures).collect()]
+    expected = [("s", "gone", "p2"), ("s", "both", None), ("t", "gone", "p3"), ("s", "never", None), ("t", "both", None)]
+    assert sorted(got, key=str) == sorted(expected, key=str)

@@ -50,6 +50,13 @@ def test_page_parse_reads_only_needed_columns(spark, data_root):
     assert "status" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
+def test_counting_broken_links_reads_no_edges_and_captures_once(spark, data_root, tmp_path):
+    g = CrawlGraph.from_dir(spark, os.path.join(data_root, "sf0.001"), persist=False).persist_to(str(tmp_path))
+    plan = plan_of(g.broken.groupBy("site").count())
+    assert "page_url" not in plan
+    assert plan.count("html:string") == 1
+
+
 def test_reopened_graph_reads_written_relations(spark, data_root, tmp_path):
     tables = os.path.join(data_root, "sf0.001")
     first = CrawlGraph.from_dir(spark, tables, persist=False).persist_to(str(tmp_path))

site_outline: join link lists in the traversal, not single links

Symptom: site_outline shuffled 711 MB over 0.07 GB of tables, more than a third of it in the level-by-level traversal.
Evidence: each of 15 levels shuffled all 750,437 links again (16 MB) to find the children of the URLs just reached, and the site tree worked out the same links once more.
Fix: expansion_edges gives one row per URL with its list of children, stored once for the traversal and the tree; a level unfolds only the lists of URLs it has reached. A row is as long as one page's list, as in the adjacency it comes from.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1733 -> 2314 s, shuffle 7.00 -> 6.08 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.68 GB, longest task 47 -> 63 s, peak JVM execution memory of a task 3023 -> 3023 MB; at 6 GB of input CPU 10434 -> 8187 s, shuffle 38.47 -> 33.13 GB, spill 3.99 -> 4.02 GB, read 10.16 -> 10.11 GB, longest task 115 -> 110 s, peak JVM execution memory of a task 1855 -> 1855 MB; with hot keys, at 1 GB of input CPU 2406 -> 1962 s, shuffle 7.01 -> 6.08 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.67 GB, longest task 58 -> 61 s, peak JVM execution memory of a task 3023 -> 3023 MB.

@@ -29,17 +29,19 @@ def seeds(pages: DataFrame) -> DataFrame:
 
 
 def expansion_edges(seed: DataFrame, inventory: DataFrame, adjacency: DataFrame) -> DataFrame:
-    """Children a reached URL expands to: those of the parsed page stored at
-    its final URL.  Only HTML URLs and seeds expand."""
+    """Children a reached URL expands to, in page order: those of the parsed page
+    stored at its final URL.  Only HTML URLs and seeds expand.
+
+    ``site, url, children``, one row per URL: every level of the traversal joins
+    these lists, and unfolds only those of the URLs it has reached.
+    """
     html = inventory.filter(F.col("content_type") == HTML).select("site", "url", "real_url")
     seed_real = seed.join(inventory.select("site", "url", "real_url"), ["site", "url"], "left").select(
         "site", "url", F.coalesce("real_url", "url").alias("real_url")
     )
     expandable = html.unionByName(seed_real).distinct()
     pages = adjacency.select("site", F.col("url").alias("real_url"), "children")
-    return expandable.join(pages, ["site", "real_url"]).select(
-        "site", "url", F.posexplode("children").alias("cidx", "child")
-    )
+    return expandable.join(pages, ["site", "real_url"]).select("site", "url", "children")
 
 
 def reachable(
@@ -47,16 +49,18 @@ def reachable(
     inventory: DataFrame,
     adjacency: DataFrame,
     max_depth: int | None = None,
+    expansion: DataFrame | None = None,
 ) -> DataFrame:
     """All reached URLs: ``site, url, depth, parent_url, key, ancestors``.
 
     ``key`` is the path of child positions from the seed and ``ancestors`` the
-    URLs on the way, seed first.
+    URLs on the way, seed first.  ``expansion`` may hold the result of
+    ``expansion_edges``, if that is stored already.
     """
     spark = pages.sparkSession
     work_dir(spark)
     seed = seeds(pages)
-    exp = expansion_edges(seed, inventory, adjacency).checkpoint()
+    exp = (expansion_edges(seed, inventory, adjacency) if expansion is None else expansion).checkpoint()
     level = seed.select(
         "site",
         "url",
@@ -69,7 +73,8 @@ def reachable(
     reached = level.select("site", "url")
     depth = 0
     while max_depth is None or depth < max_depth:
-        cand = level.join(exp, ["site", "url"]).select(
+        unfolded = level.join(exp, ["site", "url"]).select("*", F.posexplode("children").alias("cidx", "child"))
+        cand = unfolded.select(
             "site",
             F.col("child").alias("url"),
             F.struct(

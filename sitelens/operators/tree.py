@@ -18,10 +18,10 @@ def site_tree(reached: DataFrame, expansion: DataFrame, inventory: DataFrame) ->
     """Tree nodes: ``site, parent_url, url, depth, kind, is_leaf, ancestors``.
 
     ``reached`` holds ``site, url, depth, parent_url, ancestors`` of the
-    closure; ``expansion`` the ``site, url, cidx, child`` rows of URLs that
-    expand.
+    closure; ``expansion`` the ``site, url, children`` of URLs that expand.
     """
-    expanded = reached.join(expansion, ["site", "url"]).select(
+    links = expansion.select("site", "url", F.explode("children").alias("child"))
+    expanded = reached.join(links, ["site", "url"]).select(
         "site",
         F.col("url").alias("parent_url"),
         F.col("child").alias("url"),
@@ -38,7 +38,7 @@ def site_tree(reached: DataFrame, expansion: DataFrame, inventory: DataFrame) ->
     nodes = roots.unionByName(expanded)
     # A node has children when it is the first discovery of a URL that expands.
     has_children = (
-        reached.join(expansion.select("site", "url").distinct(), ["site", "url"], "left_semi")
+        reached.join(links.select("site", "url").distinct(), ["site", "url"], "left_semi")
         .select("site", "url", F.col("parent_url").alias("_first_parent"))
         .withColumn("_inner", F.lit(True))
     )

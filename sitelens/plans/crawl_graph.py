@@ -26,7 +26,7 @@ from sitelens.sources.tables import Tables
 
 
 # Relations written once per graph when it persists.
-SHARED = ["link_lists", "edges", "scoped", "heads", "resolved", "inventory", "adjacency"]
+SHARED = ["link_lists", "edges", "scoped", "heads", "resolved", "inventory", "adjacency", "expansion"]
 
 
 class CrawlGraph:
@@ -166,12 +166,13 @@ class CrawlGraph:
 
     @property
     def expansion(self) -> DataFrame:
-        return self._get("expansion", lambda: cr.expansion_edges(self.seeds, self.inventory, self.adjacency))
+        return self._get("expansion", lambda: cr.expansion_edges(self.seeds, self.inventory, self.adjacency), shared=True)
 
     @property
     def reached(self) -> DataFrame:
         """Breadth-first closure without limit: site, url, depth, parent_url, key, ancestors."""
-        return self._get("reached", lambda: cr.reachable(self.pages, self.inventory, self.adjacency))
+        stored = self.expansion if self._store is not None else None
+        return self._get("reached", lambda: cr.reachable(self.pages, self.inventory, self.adjacency, expansion=stored))
 
     @property
     def nav(self) -> DataFrame:

@@ -177,6 +177,14 @@ def test_ignore_rules_given_as_code(graph):
     assert (A + "/typed203",) in rejected
 
 
+def test_expansion_is_stored_once_as_one_list_per_url(graph, spark):
+    expansion = graph.expansion
+    assert expansion.count() == expansion.select("site", "url").distinct().count()
+    home = {r["url"]: r["children"] for r in expansion.collect()}[A + "/"]
+    assert set(home) == set(case.SCOPED_FROM_HOME) and len(home) == len(set(home))
+    assert all("/expansion/" in f for f in expansion.inputFiles())
+
+
 def test_last_referrer_is_the_newest_parsed_page(spark):
     from sitelens.operators.links import last_referrer
 
